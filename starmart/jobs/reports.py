@@ -141,3 +141,21 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {"order_rows": read_table(spark, data_dir, "order_rows")}
     tables |= {WAREHOUSE_PREFIX + n: df for n, df in star.tables().items()}
     return audit.star_row_counts(tables)
+
+
+def approx_total_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.approx import approx_total_orders as estimate
+
+    return estimate(_facts(spark, data_dir))
+
+
+def approx_top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.approx import frequent_dishes
+
+    return frequent_dishes(warehouse(spark, data_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starmart.operators.approx import price_quantiles
+
+    return price_quantiles(warehouse(spark, data_dir))
