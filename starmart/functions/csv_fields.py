@@ -31,21 +31,25 @@ def quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, quotes: Column | None = None) -> Column:
     """Array of raw fields, split on commas outside double quotes.
 
     An unbalanced last quote opens a field that runs to the end of the line.
+    ``quotes`` is the line's quote count, when already computed.
     """
-    balanced = F.when(quote_count(line) % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    parts = F.split(balanced, _SPLIT_OUTSIDE_QUOTES, -1)
-    fixed_last = F.when(
-        quote_count(line) % 2 == 1,
-        F.concat(
-            F.slice(parts, 1, F.size(parts) - 1),
-            F.array(F.regexp_replace(F.element_at(parts, -1), '"$', "")),
-        ),
-    ).otherwise(parts)
-    return fixed_last
+    n = quote_count(line) if quotes is None else quotes
+    odd = n % 2 == 1
+    balanced = F.split(F.concat(line, F.lit('"')), _SPLIT_OUTSIDE_QUOTES, -1)
+    unbalanced_fix = F.concat(
+        F.slice(balanced, 1, F.size(balanced) - 1),
+        F.array(F.regexp_replace(F.element_at(balanced, -1), '"$', "")),
+    )
+    # Lines without quotes, the common case, split on every comma.
+    return (
+        F.when(n == 0, F.split(line, ",", -1))
+        .when(odd, unbalanced_fix)
+        .otherwise(F.split(line, _SPLIT_OUTSIDE_QUOTES, -1))
+    )
 
 
 def unquote(field: Column) -> Column:

@@ -67,7 +67,8 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in BUSINESS_COLUMNS]
-    return keys.add_surrogate_key(order_rows(spark, data_dir), "row_key", order)
+    keyed = keys.add_surrogate_key(order_rows(spark, data_dir), "row_key", order)
+    return keyed.select(*BUSINESS_COLUMNS, "row_key")
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from starmart.functions.csv_fields import (
     RATING_PATTERN,
     is_valid_number,
     numeric_text,
+    quote_count,
     split_fields,
     strip_trailing_cr,
     text_value,
@@ -44,47 +45,45 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for a line that parses. Output columns: ``file_name``,
     ``line_no``, ``line`` (as stored), the ten business columns and ``reason``.
+    Each step is its own projection so that the split and the checks run once
+    per line.
     """
+    numeric = {"price_inr": PRICE_PATTERN, "rating": RATING_PATTERN, "rating_count": COUNT_PATTERN}
     data = lines.filter(F.col("line_no") > HEADER_LINE)
-    body = strip_trailing_cr(F.col("line"))
-    fields = F.transform(split_fields(body), unquote)
-    parsed = data.select("file_name", "line_no", "line", body.alias("_body"), fields.alias("_f"))
-
-    def field(i: int):
-        return F.col("_f")[i]
-
-    text_cols = {
-        name: text_value(field(i))
-        for i, name in enumerate(BUSINESS_COLUMNS)
-        if name not in ("price_inr", "rating", "rating_count")
-    }
-    price = numeric_text(field(BUSINESS_COLUMNS.index("price_inr")))
-    rating = numeric_text(field(BUSINESS_COLUMNS.index("rating")))
-    count = numeric_text(field(BUSINESS_COLUMNS.index("rating_count")))
-    numbers_ok = (
-        is_valid_number(price, PRICE_PATTERN)
-        & is_valid_number(rating, RATING_PATTERN)
-        & is_valid_number(count, COUNT_PATTERN)
+    step1 = data.select("file_name", "line_no", "line", strip_trailing_cr(F.col("line")).alias("_body"))
+    step2 = step1.select("*", quote_count(F.col("_body")).alias("_quotes"))
+    step3 = step2.select(
+        "file_name", "line_no", "line", "_body",
+        F.transform(split_fields(F.col("_body"), F.col("_quotes")), unquote).alias("_f"),
     )
-    count_ok = F.size("_f") == FIELD_COUNT
+    values = []
+    for i, name in enumerate(BUSINESS_COLUMNS):
+        field = F.get(F.col("_f"), i)
+        value = numeric_text(field) if name in numeric else text_value(field)
+        values.append(value.alias(name))
+    step4 = step3.select(
+        "file_name", "line_no", "line", "_body", F.size("_f").alias("_n"), *values
+    )
+    numbers_ok = F.lit(True)
+    for name, pattern in numeric.items():
+        numbers_ok = numbers_ok & is_valid_number(F.col(name), pattern)
     reason = (
         F.when(F.col("_body") == "", F.lit("empty"))
-        .when(~count_ok, F.lit("field_count"))
+        .when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    good = reason.isNull()
-    typed = {
-        **text_cols,
-        "price_inr": price.try_cast(PRICE_TYPE),
-        "rating": rating.try_cast("float"),
-        "rating_count": count.try_cast("int"),
-    }
-    return parsed.select(
+    step5 = step4.select("*", reason.alias("reason"))
+    good = F.col("reason").isNull()
+    typed = {"price_inr": PRICE_TYPE, "rating": "float", "rating_count": "int"}
+    return step5.select(
         "file_name",
         "line_no",
         "line",
-        *[F.when(good, typed[c]).alias(c) for c in BUSINESS_COLUMNS],
-        reason.alias("reason"),
+        *[
+            F.when(good, F.col(c).try_cast(typed[c]) if c in typed else F.col(c)).alias(c)
+            for c in BUSINESS_COLUMNS
+        ],
+        "reason",
     )
 
 
