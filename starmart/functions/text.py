@@ -33,8 +33,10 @@ def text_key(col: Column | str) -> Column:
     NULL stays NULL, so NULL forms its own group in ``groupBy``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    folded = F.translate(F.lower(c), ACCENTED_LETTERS, BASE_LETTERS)
-    return F.regexp_replace(folded, _COMBINING_MARKS, "")
+    lowered = F.lower(c)
+    folded = F.regexp_replace(F.translate(lowered, ACCENTED_LETTERS, BASE_LETTERS), _COMBINING_MARKS, "")
+    # Pure ASCII text (as many bytes as characters) has no accents to fold.
+    return F.when(F.octet_length(c) == F.length(c), lowered).otherwise(folded)
 
 
 def key_name(column: str) -> str:

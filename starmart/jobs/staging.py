@@ -9,11 +9,11 @@ from starmart.operators import keys, quality
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
-from starmart.sources.tables import read_table, scan_table, table_path
+from starmart.sources.tables import read_table, scan_table, spread, table_path
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_rows").select(*BUSINESS_COLUMNS)
+    return spread(read_table(spark, data_dir, "order_rows").select(*BUSINESS_COLUMNS))
 
 
 def converted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

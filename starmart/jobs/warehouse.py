@@ -14,7 +14,7 @@ from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources import feed
-from starmart.sources.tables import publish_star, read_table, table_path
+from starmart.sources.tables import publish_star, read_table, spread, table_path
 from starmart.jobs.reports import WAREHOUSE_PREFIX, warehouse
 from starmart.jobs.staging import order_rows
 
@@ -61,7 +61,7 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_lines")
+    return spread(read_table(spark, data_dir, "feed_lines"), ["file_name", "line_no"])
 
 
 def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

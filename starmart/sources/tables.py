@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when its scan has fewer splits than cores.
+
+    Large inputs already arrive in many splits and are returned unchanged. An
+    input stored as a few large, unsplittable blocks would otherwise run all of
+    its parsing and key computation in a few tasks.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *(columns or df.columns))
+
+
 def read_star(spark: SparkSession, folder: str, prefix: str = "") -> Star:
     """Read the six star tables, named ``<prefix><table>``, from a folder."""
     return Star(**{name: read_table(spark, folder, prefix + name) for name in STAR_TABLES})
