@@ -47,21 +47,31 @@ def frequent_dishes(star: Star, share: float = 0.01) -> DataFrame:
     )
 
 
-def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY, step: float = 0.005) -> DataFrame:
     """Approximate p50, p90 and p99 of price per category group.
 
-    Each value is an actual price of the group; its rank is within ``1/accuracy``
-    of the requested fraction.
+    Each value is an actual price of the group. The summary is asked for each
+    fraction ``q`` and for ``q - step``; per group, the one whose rank
+    ``ceil(fraction * n)`` lies nearer ``q * n`` is kept, so small groups get the
+    nearest rank rather than the next one up.
     """
     dim = star.dim_category.select(DIM_CATEGORY.id_col, "category")
     joined = join_small(star.fact_orders.select(DIM_CATEGORY.id_col, "price_inr"), dim, DIM_CATEGORY.id_col)
-    q = F.percentile_approx("price_inr", list(QUANTILES), accuracy)
+    fractions = [f for q in QUANTILES for f in (q, q - step)]
     grouped = joined.groupBy(text_key("category").alias("_k")).agg(
-        F.min("category").alias("category"), q.alias("_q")
-    )
-    return grouped.select(
-        "category",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"),
+        F.min("category").alias("category"),
+        F.count("price_inr").alias("_n"),
+        F.percentile_approx("price_inr", fractions, accuracy).alias("_q"),
     )
+    n = F.col("_n")
+
+    def rank_error(fraction: float):
+        return F.abs(F.ceil(F.lit(fraction) * n) / n - F.lit(fraction))
+
+    def pick(i: int, q: float):
+        upper, lower = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
+        lower_error = F.abs(F.ceil(F.lit(q - step) * n) / n - F.lit(q))
+        return F.when(lower_error < rank_error(q), lower).otherwise(upper)
+
+    names = ["p50", "p90", "p99"]
+    return grouped.select("category", *[pick(i, q).alias(names[i]) for i, q in enumerate(QUANTILES)])
