@@ -146,3 +146,30 @@ def repair_double_loaded_members(spark: SparkSession, data_dir: str) -> DataFram
     path = table_path(folder, "fact_orders")
     facts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+LATE_DAYS = 30
+
+
+def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: loaded rows and those dated more than 30 days before the file's business day.
+
+    Late rows are what a monthly report must absorb after the month was first
+    reported; files with many of them are worth a look.
+    """
+    files = _feed_files(spark, data_dir).select("file_name", "source", "business_date")
+    rows = convert_date_column(feed.loaded_rows(feed.parse_lines(_feed_lines(spark, data_dir))))
+    late = F.col("order_date") < F.date_sub(F.col("business_date"), LATE_DAYS)
+    per_file = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loaded_rows"),
+        F.min("order_date").alias("oldest_order_date"),
+        F.count_if(F.col("order_date").isNull()).alias("undated_rows"),
+    )
+    late_counts = rows.join(files, "file_name").groupBy("file_name").agg(F.count_if(late).alias("late_rows"))
+    return files.join(per_file, "file_name", "left").join(late_counts, "file_name", "left").select(
+        "file_name", "source", "business_date",
+        F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
+        F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
+        F.coalesce("undated_rows", F.lit(0)).alias("undated_rows"),
+        "oldest_order_date",
+    )

@@ -158,3 +158,14 @@ SELECT year, month, month_name, total_orders, revenue, previous_month,
 FROM g
 """
 
+
+LATE_FEED_ROWS_SQL = f"""
+WITH r AS (SELECT file_name, {parsed_date()} AS order_date FROM ({PARSED_FEED} SELECT file_name, f[3] AS order_date FROM p WHERE reason IS NULL)),
+c AS (SELECT r.file_name, CAST(count(*) AS BIGINT) AS loaded_rows,
+             CAST(count_if(r.order_date < ff.business_date - INTERVAL 30 DAY) AS BIGINT) AS late_rows,
+             CAST(count_if(r.order_date IS NULL) AS BIGINT) AS undated_rows, min(r.order_date) AS oldest_order_date
+      FROM r JOIN feed_files ff ON r.file_name = ff.file_name GROUP BY r.file_name)
+SELECT ff.file_name, ff.source, ff.business_date, coalesce(c.loaded_rows, 0) AS loaded_rows,
+       coalesce(c.late_rows, 0) AS late_rows, coalesce(c.undated_rows, 0) AS undated_rows, c.oldest_order_date
+FROM feed_files ff LEFT JOIN c ON ff.file_name = c.file_name
+"""

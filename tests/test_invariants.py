@@ -143,3 +143,26 @@ def test_reports_aggregate_facts_before_the_dimension_join(spark):
 def test_business_columns_survive_cleaning(spark):
     clean = staging_jobs.clean_staging(spark, data_dir("sf0.001"))
     assert clean.columns == BUSINESS_COLUMNS
+
+
+def test_append_table_continues_keys_and_repeats_rows(spark, scratch_dir):
+    from starmart.sources.tables import append_table, write_table
+
+    path = os.path.join(scratch_dir, "dim.parquet")
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "dish_id long, dish_name string"), path)
+    batch = spark.createDataFrame([("c",), ("d",)], "dish_name string")
+    once = append_table(batch, path, id_col="dish_id")
+    assert sorted(map(tuple, once.collect())) == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
+    twice = append_table(batch, path, id_col="dish_id")
+    assert sorted(r.dish_id for r in twice.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_conform_schema_renames_adds_and_casts(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame([("1", "x")], "n string, old string")
+    schema = T.StructType([T.StructField("new", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("extra", T.DateType())])
+    out = quality.conform_schema(df, schema, renames={"new": "old"})
+    assert out.schema == schema
+    assert tuple(out.first()) == ("x", 1, None)
