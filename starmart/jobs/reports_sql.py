@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the report jobs, over the ``wh_`` tables."""
+"""Independent check SQL (DuckDB) for the report jobs, over the ``wh_`` tables."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""Pieces of DuckDB SQL shared by the reference queries that test the jobs.
+"""Pieces of DuckDB SQL shared by the independent check queries that test the jobs.
 
-The reference SQL states each report independently of the Spark code, in plain
+The check SQL states each report independently of the Spark code, in plain
 SQL over the same tables. DuckDB divides decimals as doubles, so rounding is
 written in integer arithmetic: ``round_int(n, d)`` is ``n / d`` rounded to a whole
 number, halves away from zero, NULL when ``d`` is 0.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the staging jobs, over ``order_rows``."""
+"""Independent check SQL (DuckDB) for the staging jobs, over ``order_rows``."""
 
 from __future__ import annotations
 

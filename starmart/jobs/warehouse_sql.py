@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for building the star and loading the feed."""
+"""Independent check SQL (DuckDB) for building the star and loading the feed."""
 
 from __future__ import annotations
 

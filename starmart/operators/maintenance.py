@@ -3,7 +3,7 @@
 Existing keys never change. A value matches an existing member when its
 natural key is equal under the text rule (dates by day); when several members
 match, the smallest id wins. New members and new facts get keys above the
-largest key in use, taken from a one-row aggregate rather than collected to the
+largest key in use, taken from a one-row aggregate rather than collected to the Spark
 driver.
 """
 

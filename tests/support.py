@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: data folders and comparison with reference SQL."""
+"""Helpers shared by the tests: data folders and comparison with check SQL."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ def normalized(rows) -> list[tuple]:
 
 
 def assert_same_rows(df, sql: str, folder: str) -> None:
-    """The DataFrame and the reference SQL return the same columns and the same rows."""
+    """The DataFrame and the check SQL return the same columns and the same rows."""
     cols, expected = duckdb_rows(sql, folder)
     actual = [tuple(r) for r in df.collect()]
     assert list(df.columns) == cols, (df.columns, cols)

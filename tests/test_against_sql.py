@@ -1,4 +1,4 @@
-"""Each job over the test tables returns what its reference SQL states."""
+"""Each job over the test tables returns what its check SQL states."""
 
 from __future__ import annotations
 
@@ -21,14 +21,14 @@ CASES = (
 
 
 @pytest.mark.parametrize("jobs,sqls,name", CASES, ids=[c[2] for c in CASES])
-def test_job_matches_reference_sql(spark, jobs, sqls, name):
+def test_job_matches_check_sql(spark, jobs, sqls, name):
     folder = data_dir("sf0.01")
     assert_same_rows(getattr(jobs, name)(spark, folder), getattr(sqls, name.upper() + "_SQL"), folder)
 
 
 @pytest.mark.parametrize("name", ["clean_staging", "find_duplicates", "null_profile", "staging_quality_report",
                                   "build_star", "ingest_feed_files", "top_restaurants", "state_revenue_share"])
-def test_job_matches_reference_sql_on_odd_rows(spark, name):
+def test_job_matches_check_sql_on_odd_rows(spark, name):
     """The small copy with extra NULLs, repeated rows and repeated keys."""
     folder = data_dir("odd")
     for jobs, sqls in [(reports, reports_sql), (staging, staging_sql), (warehouse, warehouse_sql)]:
