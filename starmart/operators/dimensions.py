@@ -76,14 +76,17 @@ def dim_dish(clean: DataFrame) -> DataFrame:
     return build_dimension(clean, DIM_DISH)
 
 
+DIMENSION_BUILDERS = {
+    "dim_date": dim_date,
+    "dim_location": dim_location,
+    "dim_restaurant": dim_restaurant,
+    "dim_category": dim_category,
+    "dim_dish": dim_dish,
+}
+
+
 def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_date": dim_date(clean),
-        "dim_location": dim_location(clean),
-        "dim_restaurant": dim_restaurant(clean),
-        "dim_category": dim_category(clean),
-        "dim_dish": dim_dish(clean),
-    }
+    return {name: build(clean) for name, build in DIMENSION_BUILDERS.items()}
 
 
 FACT_NATURAL_COLUMNS = ["order_date", "state", "city", "location", "restaurant_name", "category", "dish_name"]

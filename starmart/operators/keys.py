@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,17 +47,24 @@ def add_surrogate_key(
     spark = df.sparkSession
     parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [_as_col(c) for c in order_by]
+    # Range partitioning samples its input before the checkpoint reads it again:
+    # keep the input for the second read rather than computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK) if order_cols else df
     if order_cols:
-        ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+        ordered = source.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
     else:
-        ordered = df
-    tagged = materialize(
-        ordered.select(
-            "*",
-            F.spark_partition_id().alias("_part"),
-            F.monotonically_increasing_id().alias("_row"),
+        ordered = source
+    try:
+        tagged = materialize(
+            ordered.select(
+                "*",
+                F.spark_partition_id().alias("_part"),
+                F.monotonically_increasing_id().alias("_row"),
+            )
         )
-    )
+    finally:
+        if order_cols:
+            source.unpersist()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))

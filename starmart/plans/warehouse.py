@@ -8,6 +8,8 @@ stored dimensions, whose row counts decide whether they are broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -19,8 +21,8 @@ from starmart.operators import dimensions as dims_ops
 from starmart.operators.quality import (
     convert_date_column,
     dedup_distinct,
+    equal_row_groups,
     find_blank_rows,
-    find_duplicates,
     null_profile,
 )
 from starmart.schemas import BUSINESS_COLUMNS, CLEAN
@@ -28,6 +30,23 @@ from starmart.sources.feed import loaded_rows, parse_lines, rejected_lines
 from starmart.sources.tables import conform_to, read_star, table_path
 
 
+def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent Spark actions from parallel threads; Spark schedules their jobs together.
+
+    Each task is a small job (a dimension, a report table), so running them
+    side by side keeps the cluster busy instead of waiting on each in turn.
+    """
+    if len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def _writer(df: DataFrame, path: str) -> Callable[[], None]:
+    return lambda: df.write.mode("overwrite").parquet(path)
+
+
 @dataclass
 class CleanResult:
     clean: DataFrame
@@ -40,20 +59,24 @@ def clean_staging(staging_text: DataFrame, folder: str) -> CleanResult:
     """Convert dates, report NULLs, blanks and duplicates, and write the clean table.
 
     Writes ``null_profile``, ``blank_rows``, ``duplicate_groups`` and ``clean`` in
-    ``folder``, replacing earlier ones, and returns them read back.
+    ``folder``, replacing earlier ones, and returns them read back. The groups of
+    equal rows are computed once and feed both the duplicate report and the
+    clean table.
     """
     spark = staging_text.sparkSession
     converted = convert_date_column(staging_text.select(*BUSINESS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = equal_row_groups(converted).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        groups.count()
         outputs = {
             "null_profile": null_profile(converted),
             "blank_rows": find_blank_rows(converted),
-            "duplicate_groups": find_duplicates(converted),
-            "clean": dedup_distinct(converted),
+            "duplicate_groups": groups.filter(F.col("cnt") > 1),
+            "clean": groups.select(*BUSINESS_COLUMNS),
         }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(table_path(folder, name))
+        run_concurrently({name: _writer(df, table_path(folder, name)) for name, df in outputs.items()})
     finally:
+        groups.unpersist()
         converted.unpersist()
     back = {name: spark.read.parquet(table_path(folder, name)) for name in outputs}
     return CleanResult(back["clean"], back["null_profile"], back["blank_rows"], back["duplicate_groups"])
@@ -66,8 +89,12 @@ def build_star(clean: DataFrame, folder: str) -> tuple[Star, DataFrame]:
     measures), which hold the same keys as the stored fact table.
     """
     spark = clean.sparkSession
-    for name, dim in dims_ops.build_dimensions(clean).items():
-        dim.write.mode("overwrite").parquet(table_path(folder, name))
+    # Each dimension build is a few small jobs; build them side by side.
+    builders = {
+        name: (lambda name=name, build=build: _writer(build(clean), table_path(folder, name))())
+        for name, build in dims_ops.DIMENSION_BUILDERS.items()
+    }
+    run_concurrently(builders)
     stored = {name: spark.read.parquet(table_path(folder, name)) for name in STAR_TABLES if name != FACT_TABLE}
     facts_wide = dims_ops.build_fact(clean, stored)
     dims_ops.fact_table(facts_wide).write.mode("overwrite").parquet(table_path(folder, FACT_TABLE))
@@ -85,8 +112,10 @@ def ingest_feed(lines: DataFrame, folder: str) -> FeedLoad:
     spark = lines.sparkSession
     parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loaded_rows(parsed).write.mode("overwrite").parquet(table_path(folder, "staging"))
-        rejected_lines(parsed).write.mode("overwrite").parquet(table_path(folder, "quarantine"))
+        run_concurrently({
+            "staging": _writer(loaded_rows(parsed), table_path(folder, "staging")),
+            "quarantine": _writer(rejected_lines(parsed), table_path(folder, "quarantine")),
+        })
     finally:
         parsed.unpersist()
     return FeedLoad(
