@@ -19,6 +19,7 @@ from starmart.model import DIM_DATE, DIMENSIONS, DimensionSpec, Star
 from starmart.operators.dimensions import FACT_NATURAL_COLUMNS, date_attributes
 from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
+from starmart.session import run_concurrently
 
 
 def _member_keys(spec: DimensionSpec) -> list:
@@ -83,22 +84,28 @@ def fact_candidates(clean: DataFrame) -> DataFrame:
     return clean.filter(cond)
 
 
-def append_batch(batch_clean: DataFrame, star: Star) -> tuple[dict[str, DataFrame], DataFrame]:
+def append_batch(
+    batch_clean: DataFrame, star: Star, stable_inputs: bool = False
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """New dimension members and new facts for a batch of clean rows.
 
     Returns ``(new_members_by_dimension, new_facts)``. ``new_facts`` has the ids,
     the natural values they resolve to and the measures; its ``order_id`` values
     start above the largest existing one. Both are materialized, so appending
-    them to the tables they were computed from is safe.
+    them to the tables they were computed from is safe; with ``stable_inputs``
+    (the star will not change under them) the extra materialization is skipped.
+    The five dimensions are computed side by side.
     """
     facts = fact_candidates(batch_clean)
-    added: dict[str, DataFrame] = {}
+    keep = (lambda df: df) if stable_inputs else materialize
+
+    def fresh_members(spec: DimensionSpec) -> DataFrame:
+        return keep(new_members(_batch_values(facts, spec), star.dimension(spec), spec))
+
+    added = run_concurrently({spec.name: (lambda spec=spec: fresh_members(spec)) for spec in DIMENSIONS})
     members: dict[str, DataFrame] = {}
     for spec in DIMENSIONS:
-        dim = star.dimension(spec)
-        fresh = materialize(new_members(_batch_values(facts, spec), dim, spec))
-        added[spec.name] = fresh
-        members[spec.name] = existing_members(dim.unionByName(fresh), spec)
+        members[spec.name] = existing_members(star.dimension(spec).unionByName(added[spec.name]), spec)
     rows = facts.select(
         F.col("order_date").alias("full_date"), "state", "city", "location", "restaurant_name",
         "category", "dish_name", "price_inr", F.col("rating").cast(FACT_RATING_TYPE).alias("rating"),
@@ -111,7 +118,7 @@ def append_batch(batch_clean: DataFrame, star: Star) -> tuple[dict[str, DataFram
         ).drop(*spec.natural_key)
         rows = keyed.join(m, _keys(spec)).drop(*_keys(spec))
     order = [c for c in FACT_COLUMNS if c != "order_id"]
-    new_facts = materialize(add_surrogate_key(rows, "order_id", order, offset=max_id(star.fact_orders, "order_id")))
+    new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=max_id(star.fact_orders, "order_id")))
     return added, new_facts.select(
         "order_id", "date_id", "full_date", "location_id", "state", "city", "location",
         "restaurant_id", "restaurant_name", "category_id", "category", "dish_id", "dish_name",

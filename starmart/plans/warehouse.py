@@ -9,7 +9,6 @@ stored dimensions, whose row counts decide whether they are broadcast.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,22 +26,10 @@ from starmart.operators.quality import (
 )
 from starmart.schemas import BUSINESS_COLUMNS, CLEAN
 from starmart.sources.feed import loaded_rows, parse_lines, rejected_lines
+from starmart.session import run_concurrently
 from starmart.sources.tables import conform_to, read_star, table_path
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]]) -> dict[str, object]:
-    """Run independent Spark actions from parallel threads; Spark schedules their jobs together.
-
-    Each task is a small job (a dimension, a report table), so running them
-    side by side keeps the cluster busy instead of waiting on each in turn.
-    """
-    if len(tasks) <= 1:
-        return {name: task() for name, task in tasks.items()}
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: future.result() for name, future in futures.items()}
-
-
 def _writer(df: DataFrame, path: str) -> Callable[[], None]:
     return lambda: df.write.mode("overwrite").parquet(path)
 

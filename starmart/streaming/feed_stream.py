@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions import key_name, text_key
 from starmart.model import DIMENSIONS, STAR_TABLES, Star
 from starmart.operators import maintenance
+from starmart.operators.keys import materialize
 from starmart.operators.quality import convert_date_column
 from starmart.schemas import BUSINESS_COLUMNS, DIM_DATE, FACT_ORDERS, FEED_LINES, TEXT_COLUMNS
 from starmart.sources.feed import loaded_rows, parse_lines, rejected_lines
@@ -166,9 +167,11 @@ def start_star_facts(lines: DataFrame, folder: str, checkpoint: str, available_n
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         star = _star_before(spark, folder, batch_id)
-        added, new_facts = maintenance.append_batch(batch, star)
+        # Earlier batches' rows are all the star holds for this batch: its inputs are stable.
+        added, new_facts = maintenance.append_batch(batch, star, stable_inputs=True)
         for spec in DIMENSIONS:
             _write_batch(added[spec.name], table_path(folder, spec.name), batch_id)
+        new_facts = materialize(new_facts)
         _write_batch(new_facts.select(*FACT_ORDERS.fieldNames()), table_path(folder, "fact_orders"), batch_id)
         _write_batch(new_facts, table_path(folder, "facts_resolved"), batch_id)
 

@@ -166,3 +166,32 @@ def test_conform_schema_renames_adds_and_casts(spark):
     out = quality.conform_schema(df, schema, renames={"new": "old"})
     assert out.schema == schema
     assert tuple(out.first()) == ("x", 1, None)
+
+
+def test_append_batch_reuses_members_and_keys_new_ones_above(spark):
+    from starmart.functions import text_key
+    from starmart.model import DIMENSIONS
+
+    folder = data_dir("sf0.001")
+    star = report_jobs.warehouse(spark, folder)
+    clean = quality.dedup_distinct(staging_jobs.converted_rows(spark, folder))
+    added, facts = maintenance.append_batch(clean, star)
+    rows = facts.collect()
+    assert len(rows) == maintenance.fact_candidates(clean).count()
+    max_order = star.fact_orders.agg(F.max("order_id")).first()[0]
+    ids = [r.order_id for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) > max_order
+    for spec in DIMENSIONS:
+        dim = star.dimension(spec)
+        new_ids = [r[0] for r in added[spec.name].select(spec.id_col).collect()]
+        if new_ids:
+            assert min(new_ids) > dim.agg(F.max(spec.id_col)).first()[0]
+    # A restaurant name already in the dimension resolves to its smallest id there.
+    existing = {r.k: r.i for r in star.dim_restaurant.groupBy(text_key("restaurant_name").alias("k"))
+                .agg(F.min("restaurant_id").alias("i")).collect()}
+    seen = 0
+    for r in facts.select(text_key("restaurant_name").alias("k"), "restaurant_id").distinct().collect():
+        if r.k in existing:
+            assert r.restaurant_id == existing[r.k]
+            seen += 1
+    assert seen > 0
