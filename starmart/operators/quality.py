@@ -15,22 +15,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.functions import is_invalid_date_text, key_name, parse_order_date, text_key
+from starmart.functions import is_invalid_date_text, key_name, parse_order_date, spend_bucket, text_key
+from starmart.functions.dates import DATE_FORMAT
 from starmart.schemas import BUSINESS_COLUMNS, TEXT_COLUMNS
 
 
-def convert_date_column(df: DataFrame, col: str = "order_date") -> DataFrame:
+def convert_date_column(
+    df: DataFrame, col: str = "order_date", fmt: str = DATE_FORMAT, on_error: str = "null"
+) -> DataFrame:
     """Replace day-month-year text in ``col`` with a date, keeping name and position.
 
-    Text that is not a real day becomes NULL.
+    With ``on_error="null"`` text that is not a real day becomes NULL; with
+    ``"raise"`` the job fails on the first such value, as a strict load would.
     """
-    return df.withColumn(col, parse_order_date(col))
-
-
-def check_date_conversion(df: DataFrame, col: str = "order_date", limit: int = 10) -> DataFrame:
+    parsed = parse_order_date(col, fmt)
+    if on_error == "raise":
+        bad = F.col(col).isNotNull() & parsed.isNull()
+        message = F.concat(F.lit(f"invalid date in {col}: "), F.col(col))
+        parsed = F.when(bad, F.raise_error(message).cast("date")).otherwise(parsed)
+    elif on_error != "null":
+        raise ValueError("on_error must be 'null' or 'raise'")
+    return df.withColumn(col, parsed)
+
+
+def check_date_conversion(
+    df: DataFrame, col: str = "order_date", fmt: str = DATE_FORMAT, limit: int = 10
+) -> DataFrame:
     """The first ``limit`` texts in binary order (NULLs first) beside their parsed dates."""
     return (
-        df.select(F.col(col), parse_order_date(col).alias(f"{col}_new"))
+        df.select(F.col(col), parse_order_date(col, fmt).alias(f"{col}_new"))
         .orderBy(F.col(col).asc_nulls_first())
         .limit(limit)
     )
@@ -66,6 +79,12 @@ def find_blank_rows(df: DataFrame, cols: Sequence[str] = TEXT_COLUMNS, trim: boo
     return df.filter(F.coalesce(cond, F.lit(False)))
 
 
+def bucketize(df: DataFrame, col: str = "price_inr", contiguous: bool = False,
+              name: str = "customer_spend") -> DataFrame:
+    """Add the spend bucket of ``col`` as ``name``."""
+    return df.withColumn(name, spend_bucket(col, contiguous))
+
+
 def find_invalid_dates(df: DataFrame, col: str = "order_date") -> DataFrame:
     """Rows whose date text is present but is not a valid day-month-year date."""
     return df.filter(is_invalid_date_text(col))

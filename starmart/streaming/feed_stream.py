@@ -84,8 +84,17 @@ def distinct_rows(lines: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(keys).select(*BUSINESS_COLUMNS)
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB: the distinct-row state grows with the data."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def start_dedup(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each new distinct order row to the Parquet table at ``path`` (exactly once)."""
+    use_rocksdb_state(lines.sparkSession)
     writer = (
         distinct_rows(lines).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint).option("path", path)
@@ -175,6 +184,7 @@ def start_star_facts(lines: DataFrame, folder: str, checkpoint: str, available_n
         _write_batch(new_facts.select(*FACT_ORDERS.fieldNames()), table_path(folder, "fact_orders"), batch_id)
         _write_batch(new_facts, table_path(folder, "facts_resolved"), batch_id)
 
+    use_rocksdb_state(lines.sparkSession)
     init_star_tables(lines.sparkSession, folder)
     writer = distinct_rows(lines).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

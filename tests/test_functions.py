@@ -110,3 +110,14 @@ def test_split_and_unquote_fields(spark):
     assert rows[0].f == ["a", "b, c", "d", 'e "x"', "", "\\N"]
     assert rows[1].f == ["plain", "fields", " with spaces "]
     assert rows[2].f == ["open", '"quote, never closed']
+
+
+def test_convert_date_column_can_raise(spark):
+    import pytest
+
+    from starmart.operators.quality import convert_date_column
+
+    df = spark.createDataFrame([("05-03-2024",), ("31-02-2024",)], "order_date string")
+    assert convert_date_column(df).filter("order_date IS NULL").count() == 1
+    with pytest.raises(Exception):
+        convert_date_column(df, on_error="raise").collect()
