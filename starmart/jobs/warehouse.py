@@ -12,7 +12,7 @@ from starmart.operators.keys import materialize
 from starmart.operators.quality import convert_date_column, dedup_distinct
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
-from starmart.session import new_run_dir
+from starmart.session import new_run_dir, run_concurrently
 from starmart.sources import feed
 from starmart.sources.tables import publish_star, read_table, spread, table_path
 from starmart.jobs.reports import WAREHOUSE_PREFIX, warehouse
@@ -141,8 +141,10 @@ def repair_double_loaded_members(spark: SparkSession, data_dir: str) -> DataFram
     """Repair restaurant and dish double loads; write repaired dimensions and facts."""
     folder = new_run_dir(spark, "repair_double_loaded_members")
     repaired_dims, facts = maintenance.repair_double_load(warehouse(spark, data_dir), [DIM_RESTAURANT, DIM_DISH])
-    for name, dim in repaired_dims.items():
-        dim.write.mode("overwrite").parquet(table_path(folder, name))
+    run_concurrently({
+        name: (lambda dim=dim, name=name: dim.write.mode("overwrite").parquet(table_path(folder, name)))
+        for name, dim in repaired_dims.items()
+    })
     path = table_path(folder, "fact_orders")
     facts.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -94,14 +94,12 @@ def star_audit(star: Star, table_names: dict[str, str] | None = None) -> DataFra
         F.lit("orphan_rows").alias("check"), F.lit(names[FACT_TABLE]).alias("table_name"),
         F.col("foreign_key").alias("key_name"), F.col("orphan_rows").alias("value"),
     )
-    unique = check_unique_keys(star, names)
-    dup = unique.select(
-        F.lit("duplicate_keys").alias("check"), "table_name", "key_name", F.col("duplicate_keys").alias("value")
-    )
-    surplus = unique.select(
-        F.lit("surplus_rows").alias("check"), "table_name", "key_name", F.col("surplus_rows").alias("value")
-    )
-    return counts.unionByName(orphans).unionByName(dup).unionByName(surplus)
+    # Each key check is computed once and unpivoted into its two figures.
+    unique = check_unique_keys(star, names).select(
+        "table_name", "key_name",
+        F.expr("stack(2, 'duplicate_keys', duplicate_keys, 'surplus_rows', surplus_rows) AS (check, value)"),
+    ).select("check", "table_name", "key_name", "value")
+    return counts.unionByName(orphans).unionByName(unique)
 
 
 def dimension_spec(name: str) -> DimensionSpec:

@@ -215,6 +215,7 @@ def staging_quality_summary(staging_text: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.col("cnt") - 1), F.lit(0)).cast("long").alias("surplus_rows"),
         F.count(F.lit(1)).alias("clean_rows"),
     )
-    return scan.crossJoin(groups).select(
+    # Both sides are single rows.
+    return scan.crossJoin(F.broadcast(groups)).select(
         "rows", "invalid_dates", "blank_rows", "duplicate_groups", "surplus_rows", "clean_rows"
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.model import STAR_TABLES, Star
+from starmart.session import run_concurrently
 
 
 def table_path(folder: str, name: str) -> str:
@@ -108,6 +109,12 @@ def publish_star(star: Star, folder: str, prefix: str = "") -> Star:
     tables.
     """
     spark = star.fact_orders.sparkSession
-    for name, df in star.tables().items():
-        df.write.mode("overwrite").parquet(table_path(folder, prefix + name))
+    tables = star.tables()
+    facts = tables.pop("fact_orders")
+
+    def writer(df: DataFrame, name: str):
+        return lambda: df.write.mode("overwrite").parquet(table_path(folder, prefix + name))
+
+    run_concurrently({name: writer(df, name) for name, df in tables.items()})
+    writer(facts, "fact_orders")()
     return read_star(spark, folder, prefix)
