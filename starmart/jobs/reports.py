@@ -76,6 +76,10 @@ def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.rating_distribution(_facts(spark, data_dir))
 
 
+def rating_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rating_bands(_facts(spark, data_dir))
+
+
 def cuisine_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cuisine_performance(warehouse(spark, data_dir))
 

@@ -72,6 +72,13 @@ SELECT rating, CAST(count(*) AS BIGINT) AS cnt FROM wh_fact_orders GROUP BY rati
 ORDER BY cnt DESC, rating NULLS FIRST
 """
 
+RATING_BANDS_SQL = f"""
+WITH b AS (SELECT CAST(CASE WHEN rating < 1 THEN 0 ELSE least(floor(rating), 5) END AS INTEGER) AS rating_band,
+                  CAST(count(*) AS BIGINT) AS orders FROM wh_fact_orders GROUP BY 1)
+SELECT rating_band, orders, CAST({round_int('100 * orders', 'sum(orders) OVER ()')} AS INTEGER) AS pct
+FROM b ORDER BY rating_band NULLS FIRST
+"""
+
 _AVG_RATING = hundredths(round_int(paise("sum(f.rating)"), "count(f.rating)"), "DECIMAL(4,2)")
 
 CUISINE_PERFORMANCE_SQL = f"""

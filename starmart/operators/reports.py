@@ -306,6 +306,21 @@ def rating_distribution(facts: DataFrame) -> DataFrame:
     )
 
 
+def rating_bands(facts: DataFrame) -> DataFrame:
+    """Orders per whole-star rating band (1 to 5; below 1 is band 0, NULL its own row) and share.
+
+    The share is a whole-number percentage of all orders.
+    """
+    r = F.col("rating")
+    band = F.when(r < 1, F.lit(0)).otherwise(F.least(F.floor(r), F.lit(5))).cast("int")
+    per_band = facts.groupBy(band.alias("rating_band")).agg(F.count(F.lit(1)).alias("orders"))
+    # At most seven rows: the window over all of them is one small task.
+    total = F.sum("orders").over(Window.partitionBy())
+    return per_band.select(
+        "rating_band", "orders", ratio(F.col("orders") * F.lit(100), total, 0, "int").alias("pct")
+    ).orderBy(F.col("rating_band").asc_nulls_first())
+
+
 def price_bucket(facts: DataFrame, contiguous: bool = False) -> DataFrame:
     """Each order with its customer spend bucket."""
     return facts.select("order_id", "price_inr", spend_bucket("price_inr", contiguous).alias("customer_spend"))
