@@ -26,19 +26,20 @@ _PCT = hundredths(round_int("10000 * (total_orders - previous_month)", "previous
 
 def _trend_sql(group_cols: list[str], partition: str | None) -> str:
     cols = ", ".join(f"d.{c}" for c in group_cols)
-    order = ", ".join(c for c in group_cols if c != "month_name")
-    over = f"PARTITION BY {partition} ORDER BY {order}" if partition else f"ORDER BY {order}"
-    out = ", ".join(group_cols)
+    order = ", ".join(group_cols)
+    complete = " AND ".join(f"{c} IS NOT NULL" for c in group_cols)
+    over = f"PARTITION BY {partition}, complete ORDER BY {order}" if partition else f"PARTITION BY complete ORDER BY {order}"
     return f"""
 WITH t AS (
   SELECT {cols}, CAST(count(*) AS BIGINT) AS total_orders,
          CAST(sum(f.price_inr) AS DECIMAL(20,2)) AS revenue
   FROM wh_fact_orders f JOIN wh_dim_date d ON f.date_id = d.date_id
   GROUP BY {cols}
+), c AS (SELECT *, ({complete}) AS complete FROM t
 ), g AS (
-  SELECT *, CAST(lag(total_orders) OVER ({over}) AS BIGINT) AS previous_month FROM t
+  SELECT *, CASE WHEN complete THEN CAST(lag(total_orders) OVER ({over}) AS BIGINT) END AS previous_month FROM c
 )
-SELECT {out}, total_orders, revenue, previous_month, {_PCT} AS pct FROM g ORDER BY {order}
+SELECT {order}, total_orders, revenue, previous_month, {_PCT} AS pct FROM g ORDER BY {order}
 """
 
 

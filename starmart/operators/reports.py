@@ -94,19 +94,27 @@ def period_growth(
     order_cols: Sequence[str],
     restart_cols: Sequence[str] = (),
     pct_type: str = PCT_TYPE,
+    key_cols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``previous_month`` (the previous period with orders) and ``pct``.
 
     ``restart_cols`` makes the look-back restart within each value (each year).
-    The input has one row per period; with no restart the window runs in one
-    task over those few rows (twelve per year).
+    A period with a NULL in any of ``key_cols`` (default: restart and order
+    columns) is not earlier or later than any other: it has no previous period
+    and is never one. The input has one row per period; with no restart the
+    window runs in one task over those few rows (twelve per year).
     """
-    w = Window.orderBy(*order_cols)
-    if restart_cols:
-        w = Window.partitionBy(*restart_cols).orderBy(*order_cols)
-    prev = F.lag("total_orders").over(w)
-    return totals.withColumn("previous_month", prev).withColumn(
-        "pct", growth_pct(F.col("total_orders"), F.col("previous_month"), pct_type)
+    keys = list(key_cols) if key_cols else [*restart_cols, *order_cols]
+    complete = F.lit(True)
+    for c in keys:
+        complete = complete & F.col(c).isNotNull()
+    w = Window.partitionBy(*restart_cols, "_complete").orderBy(*order_cols)
+    prev = F.when(F.col("_complete"), F.lag("total_orders").over(w))
+    return (
+        totals.withColumn("_complete", complete)
+        .withColumn("previous_month", prev)
+        .withColumn("pct", growth_pct(F.col("total_orders"), F.col("previous_month"), pct_type))
+        .drop("_complete")
     )
 
 
@@ -171,8 +179,8 @@ def monthly_trend(star: Star, continuous: bool = False, pct_type: str = PCT_TYPE
     totals = _date_totals(star, ["year", "month", "month_name"]).select(
         "year", "month", "month_name", F.col("orders").alias("total_orders"), revenue_col()
     )
-    out = period_growth(totals, ["year", "month"], () if continuous else ["year"], pct_type)
-    return out.orderBy("year", "month")
+    out = period_growth(totals, ["year", "month", "month_name"], () if continuous else ["year"], pct_type)
+    return out.orderBy("year", "month", "month_name")
 
 
 def quarterly_trend(star: Star, continuous: bool = False) -> DataFrame:

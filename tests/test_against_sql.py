@@ -27,7 +27,9 @@ def test_job_matches_check_sql(spark, jobs, sqls, name):
 
 
 @pytest.mark.parametrize("name", ["clean_staging", "find_duplicates", "null_profile", "staging_quality_report",
-                                  "build_star", "ingest_feed_files", "top_restaurants", "state_revenue_share"])
+                                  "build_star", "ingest_feed_files", "top_restaurants", "state_revenue_share",
+                                  "monthly_trend", "quarterly_trend_continuous", "yearly_trend_continuous",
+                                  "day_of_week_pattern", "check_unique_keys", "star_audit"])
 def test_job_matches_check_sql_on_odd_rows(spark, name):
     """The small copy with extra NULLs, repeated rows and repeated keys."""
     folder = data_dir("odd")
