@@ -85,7 +85,10 @@ def fact_candidates(clean: DataFrame) -> DataFrame:
 
 
 def append_batch(
-    batch_clean: DataFrame, star: Star, stable_inputs: bool = False
+    batch_clean: DataFrame,
+    star: Star,
+    stable_inputs: bool = False,
+    order_id_floor: DataFrame | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
     """New dimension members and new facts for a batch of clean rows.
 
@@ -94,7 +97,9 @@ def append_batch(
     start above the largest existing one. Both are materialized, so appending
     them to the tables they were computed from is safe; with ``stable_inputs``
     (the star will not change under them) the extra materialization is skipped.
-    The five dimensions are computed side by side.
+    ``order_id_floor`` is an optional one-row DataFrame holding the largest
+    order id in use, saving a scan of the fact table. The five dimensions are
+    computed side by side.
     """
     facts = fact_candidates(batch_clean)
     keep = (lambda df: df) if stable_inputs else materialize
@@ -118,7 +123,8 @@ def append_batch(
         ).drop(*spec.natural_key)
         rows = keyed.join(m, _keys(spec)).drop(*_keys(spec))
     order = [c for c in FACT_COLUMNS if c != "order_id"]
-    new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=max_id(star.fact_orders, "order_id")))
+    floor = order_id_floor if order_id_floor is not None else max_id(star.fact_orders, "order_id")
+    new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=floor))
     return added, new_facts.select(
         "order_id", "date_id", "full_date", "location_id", "state", "city", "location",
         "restaurant_id", "restaurant_name", "category_id", "category", "dish_id", "dish_name",

@@ -143,6 +143,8 @@ _STAR_SCHEMAS = {
                                   T.StructField("category", T.StringType())]),
     "dim_dish": T.StructType([T.StructField("dish_id", T.LongType()), T.StructField("dish_name", T.StringType())]),
     "fact_orders": FACT_ORDERS,
+    # One row per micro-batch: the largest order id stored once it committed.
+    "key_marks": T.StructType([T.StructField("max_order_id", T.LongType())]),
 }
 
 
@@ -157,13 +159,15 @@ def init_star_tables(spark: SparkSession, folder: str) -> None:
         empty.write.mode("ignore").partitionBy(BATCH_COLUMN).parquet(table_path(folder, name))
 
 
+def _before(spark: SparkSession, folder: str, name: str, batch_id: int) -> DataFrame:
+    """Table ``name`` as of the end of micro-batch ``batch_id - 1``."""
+    stored = spark.read.schema(_with_batch(_STAR_SCHEMAS[name])).parquet(table_path(folder, name))
+    return stored.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
+
 def _star_before(spark: SparkSession, folder: str, batch_id: int) -> Star:
     """The stored star as of the end of micro-batch ``batch_id - 1``."""
-    tables = {}
-    for name in STAR_TABLES:
-        stored = spark.read.schema(_with_batch(_STAR_SCHEMAS[name])).parquet(table_path(folder, name))
-        tables[name] = stored.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
-    return Star(**tables)
+    return Star(**{name: _before(spark, folder, name, batch_id) for name in STAR_TABLES})
 
 
 def start_star_facts(lines: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -176,13 +180,19 @@ def start_star_facts(lines: DataFrame, folder: str, checkpoint: str, available_n
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         star = _star_before(spark, folder, batch_id)
+        marks = _before(spark, folder, "key_marks", batch_id)
+        floor = marks.agg(F.coalesce(F.max("max_order_id"), F.lit(0)).cast("long").alias("_floor"))
         # Earlier batches' rows are all the star holds for this batch: its inputs are stable.
-        added, new_facts = maintenance.append_batch(batch, star, stable_inputs=True)
+        added, new_facts = maintenance.append_batch(batch, star, stable_inputs=True, order_id_floor=floor)
         for spec in DIMENSIONS:
             _write_batch(added[spec.name], table_path(folder, spec.name), batch_id)
         new_facts = materialize(new_facts)
         _write_batch(new_facts.select(*FACT_ORDERS.fieldNames()), table_path(folder, "fact_orders"), batch_id)
         _write_batch(new_facts, table_path(folder, "facts_resolved"), batch_id)
+        mark = new_facts.agg(F.max("order_id").alias("_new")).crossJoin(F.broadcast(floor)).select(
+            F.coalesce(F.col("_new"), F.col("_floor")).alias("max_order_id")
+        )
+        _write_batch(mark, table_path(folder, "key_marks"), batch_id)
 
     use_rocksdb_state(lines.sparkSession)
     init_star_tables(lines.sparkSession, folder)
