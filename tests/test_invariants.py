@@ -195,3 +195,23 @@ def test_append_batch_reuses_members_and_keys_new_ones_above(spark):
             assert r.restaurant_id == existing[r.k]
             seen += 1
     assert seen > 0
+
+
+def test_denormalized_star_restores_the_clean_fact_rows(spark, scratch_dir):
+    from starmart.functions import text_key
+    from starmart.operators.dimensions import denormalize
+
+    clean = quality.dedup_distinct(staging_jobs.converted_rows(spark, data_dir("sf0.001")))
+    star, _ = plans.build_star(clean, scratch_dir)
+    texts = ["state", "city", "location", "restaurant_name", "category", "dish_name"]
+
+    def canon(df, date_col):
+        return df.select(
+            F.col(date_col).alias("d"), *[text_key(c).alias(c) for c in texts], "price_inr",
+            F.col("rating").cast("decimal(4,2)").alias("rating"), "rating_count",
+        )
+
+    wide = canon(denormalize(star), "full_date")
+    expected = canon(maintenance.fact_candidates(clean), "order_date")
+    assert wide.count() == expected.count()
+    assert wide.exceptAll(expected).count() == 0 and expected.exceptAll(wide).count() == 0
