@@ -30,12 +30,19 @@ from starmart.sources.tables import table_path
 BATCH_COLUMN = "batch_id"
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of feed lines from the files landing in ``landing_dir``, oldest first."""
+def feed_stream(
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, max_file_age: str = "3650d"
+) -> DataFrame:
+    """Stream of feed lines from the files landing in ``landing_dir``, oldest first.
+
+    ``max_file_age`` is long so that a backfilled file, landed with an old
+    timestamp, is still picked up (the file source's default is seven days).
+    """
     return (
         spark.readStream.schema(FEED_LINES)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("latestFirst", False)
+        .option("maxFileAge", max_file_age)
         .parquet(landing_dir)
     )
 
