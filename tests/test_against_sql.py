@@ -26,15 +26,8 @@ def test_job_matches_check_sql(spark, jobs, sqls, name):
     assert_same_rows(getattr(jobs, name)(spark, folder), getattr(sqls, name.upper() + "_SQL"), folder)
 
 
-@pytest.mark.parametrize("name", ["clean_staging", "find_duplicates", "null_profile", "staging_quality_report",
-                                  "build_star", "ingest_feed_files", "top_restaurants", "state_revenue_share",
-                                  "monthly_trend", "quarterly_trend_continuous", "yearly_trend_continuous",
-                                  "day_of_week_pattern", "check_unique_keys", "star_audit"])
-def test_job_matches_check_sql_on_odd_rows(spark, name):
+@pytest.mark.parametrize("jobs,sqls,name", CASES, ids=[c[2] for c in CASES])
+def test_job_matches_check_sql_on_odd_rows(spark, jobs, sqls, name):
     """The small copy with extra NULLs, repeated rows and repeated keys."""
     folder = data_dir("odd")
-    for jobs, sqls in [(reports, reports_sql), (staging, staging_sql), (warehouse, warehouse_sql)]:
-        if hasattr(jobs, name) and hasattr(sqls, name.upper() + "_SQL"):
-            assert_same_rows(getattr(jobs, name)(spark, folder), getattr(sqls, name.upper() + "_SQL"), folder)
-            return
-    raise AssertionError(name)
+    assert_same_rows(getattr(jobs, name)(spark, folder), getattr(sqls, name.upper() + "_SQL"), folder)
