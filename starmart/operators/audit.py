@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import text_key
-from starmart.model import DIMENSIONS, FACT_TABLE, DimensionSpec, Star
+from starmart.model import DIMENSIONS, FACT_TABLE, Star
 from starmart.operators.quality import row_counts
 
 
@@ -100,7 +100,3 @@ def star_audit(star: Star, table_names: dict[str, str] | None = None) -> DataFra
         F.expr("stack(2, 'duplicate_keys', duplicate_keys, 'surplus_rows', surplus_rows) AS (check, value)"),
     ).select("check", "table_name", "key_name", "value")
     return counts.unionByName(orphans).unionByName(unique)
-
-
-def dimension_spec(name: str) -> DimensionSpec:
-    return {d.name: d for d in DIMENSIONS}[name]

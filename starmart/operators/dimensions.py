@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import day_name, key_name, month_name, sunday_week, text_key
+from starmart.functions import key_name, month_name, sunday_week, text_key
 from starmart.model import (
     DIM_CATEGORY,
     DIM_DATE,

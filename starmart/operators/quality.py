@@ -126,11 +126,6 @@ def _group_keys(columns: Sequence[str], text_columns: Sequence[str]) -> list[Col
     return [text_key(c).alias(key_name(c)) if c in text_columns else F.col(c) for c in columns]
 
 
-def _group_values(columns: Sequence[str], text_columns: Sequence[str]) -> list[Column]:
-    """One shown value per column: the binary-smallest spelling for text."""
-    return [F.min(c).alias(c) if c in text_columns else F.col(c) for c in columns]
-
-
 def equal_row_groups(
     df: DataFrame,
     columns: Sequence[str] = BUSINESS_COLUMNS,

@@ -161,3 +161,21 @@ def test_spend_distribution(edge):
 def test_top_cities_merge_states(edge):
     rows = [(r.city, r.order_cnt) for r in reports.top_cities(edge["star"]).collect()]
     assert rows == [("C3", 4), ("C1", 3), ("C2", 2)]
+
+
+def test_csv_round_trip_is_exact(spark, edge, tmp_path):
+    from starmart.sources.csv_files import write_csv
+
+    path = str(tmp_path / "round_trip")
+    write_csv(edge["staging"], path)
+    back = load_csv(spark, path)
+    assert back.exceptAll(edge["staging"]).count() == 0
+    assert edge["staging"].exceptAll(back).count() == 0
+
+
+def test_bucketize_adds_the_spend_column(edge):
+    from starmart.operators.quality import bucketize
+
+    rows = bucketize(edge["converted"]).select("price_inr", "customer_spend").collect()
+    got = {(str(r.price_inr) if r.price_inr is not None else None): r.customer_spend for r in rows}
+    assert got["199.50"] == "500+" and got["99.99"] == "under 100" and got[None] == "500+"
