@@ -44,14 +44,19 @@ def add_surrogate_key(
     every key (for example the largest key already in use). With an empty
     ``order_by`` the keys are dense but follow the stored layout.
     """
-    spark = df.sparkSession
-    parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order_cols = [_as_col(c) for c in order_by]
     # Range partitioning samples its input before the checkpoint reads it again:
     # keep the input for the second read rather than computing it twice.
     source = df.persist(StorageLevel.MEMORY_AND_DISK) if order_cols else df
     if order_cols:
-        ordered = source.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+        # Without an explicit count, adaptive execution coalesces neighbouring
+        # ranges, so a small table does not become thousands of tiny files.
+        spread = (
+            source.repartitionByRange(num_partitions, *order_cols)
+            if num_partitions
+            else source.repartitionByRange(*order_cols)
+        )
+        ordered = spread.sortWithinPartitions(*order_cols)
     else:
         ordered = source
     try:

@@ -19,12 +19,13 @@ from support import data_dir
 def test_surrogate_keys_are_dense_and_layout_independent(spark):
     rows = spark.range(0, 5000).select((F.col("id") % 137).alias("a"), (F.col("id") % 11).alias("b"))
     results = []
-    for parts in (1, 3, 7):
-        keyed = keys.add_surrogate_key(rows.repartition(parts), "k", ["a", "b"], num_partitions=parts + 2)
+    for parts in (1, 3, 7, None):
+        source = rows.repartition(parts) if parts else rows
+        keyed = keys.add_surrogate_key(source, "k", ["a", "b"], num_partitions=parts + 2 if parts else None)
         got = keyed.orderBy("k").collect()
         assert [r.k for r in got] == list(range(1, 5001))
         results.append([(r.a, r.b) for r in got])
-    assert results[0] == results[1] == results[2]
+    assert results[0] == results[1] == results[2] == results[3]
     assert results[0] == sorted(results[0])
 
 
