@@ -58,3 +58,35 @@ def test_distinct_rows_count_resends_once(spark, scratch_dir):
     _land(landing, "a_resend.csv", ["S,C,05-03-2024,Café,L,Cat,Dish,100.00,4.0,1"], 1_700_000_100)
     feed_stream.start_dedup(feed_stream.feed_stream(spark, landing), out, checkpoint).awaitTermination()
     assert spark.read.parquet(out).count() == 1
+
+
+def test_star_facts_keep_their_keys_across_a_restart(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    star_dir = os.path.join(scratch_dir, "star")
+    checkpoint = os.path.join(scratch_dir, "ckpt")
+
+    def run():
+        feed_stream.start_star_facts(feed_stream.feed_stream(spark, landing), star_dir, checkpoint).awaitTermination()
+
+    def dims():
+        return {r.restaurant_name: r.restaurant_id
+                for r in feed_stream.read_batches(spark, table_path(star_dir, "dim_restaurant")).collect()}
+
+    _land(landing, "a.csv", ["S,C,05-03-2024,Grill,L,Cat,Dish,100.00,4.0,1",
+                             "S,C,05-03-2024,Diner,L,Cat,Dish,90.00,4.0,1",
+                             "S,C,\\N,Diner,L,Cat,Dish,90.00,4.0,1"], 1_700_000_000)
+    run()
+    first = dims()
+    _land(landing, "b.csv", ["S,C,06-03-2024,GRILL,L,Cat,Dish,80.00,4.0,1",
+                             "S,C,06-03-2024,Kiosk,L,Cat,Dish,70.00,4.0,1",
+                             "S,C,05-03-2024,Grill,L,Cat,Dish,100.00,4.0,1"], 1_700_000_100)
+    run()
+    second = dims()
+    assert all(second[name] == key for name, key in first.items())
+    assert set(second) == {"Grill", "Diner", "Kiosk"} and len(set(second.values())) == 3
+    facts = feed_stream.read_batches(spark, table_path(star_dir, "facts_resolved")).collect()
+    assert len(facts) == 4
+    assert len({f.order_id for f in facts}) == 4
+    grill = {f.restaurant_id for f in facts if f.restaurant_name.lower() == "grill"}
+    assert grill == {first["Grill"]}
