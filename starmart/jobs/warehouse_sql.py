@@ -169,3 +169,44 @@ SELECT ff.file_name, ff.source, ff.business_date, coalesce(c.loaded_rows, 0) AS
        coalesce(c.late_rows, 0) AS late_rows, coalesce(c.undated_rows, 0) AS undated_rows, c.oldest_order_date
 FROM feed_files ff LEFT JOIN c ON ff.file_name = c.file_name
 """
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH p AS ({PARSED_FEED} SELECT * FROM p),
+c AS ({groups(_FEED_CONVERTED)}),
+f AS ({star_view_sql(_FEED_CLEAN)})
+SELECT 'staging' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM p WHERE reason IS NULL
+UNION ALL SELECT 'quarantine', CAST(count(*) AS BIGINT) FROM p WHERE reason IS NOT NULL
+UNION ALL SELECT 'clean', CAST(count(*) AS BIGINT) FROM c
+UNION ALL SELECT 'dim_date', CAST(count(DISTINCT order_date) AS BIGINT) FROM c
+UNION ALL SELECT 'dim_location', CAST(count(*) AS BIGINT)
+  FROM (SELECT DISTINCT {key('state')}, {key('city')}, {key('location')} FROM c)
+UNION ALL SELECT 'dim_restaurant', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {key('restaurant_name')} FROM c)
+UNION ALL SELECT 'dim_category', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {key('category')} FROM c)
+UNION ALL SELECT 'dim_dish', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT {key('dish_name')} FROM c)
+UNION ALL SELECT 'fact_orders', CAST(count(*) AS BIGINT) FROM f
+"""
+
+
+def _survivors(table: str, id_col: str, name_col: str) -> str:
+    return (
+        f"SELECT d.{id_col} AS id, s.survivor FROM {table} d JOIN "
+        f"(SELECT {key(name_col)} AS k, min({id_col}) AS survivor FROM {table} GROUP BY {key(name_col)}) s "
+        f"ON {key('d.' + name_col)} IS NOT DISTINCT FROM s.k"
+    )
+
+
+REPAIR_DOUBLE_LOADED_MEMBERS_SQL = f"""
+WITH r AS ({_survivors('wh_dim_restaurant', 'restaurant_id', 'restaurant_name')}),
+h AS ({_survivors('wh_dim_dish', 'dish_id', 'dish_name')}),
+f AS (
+  SELECT f.order_id, f.date_id, f.price_inr, f.rating, f.rating_count, f.location_id,
+         coalesce(r.survivor, f.restaurant_id) AS restaurant_id, f.category_id,
+         coalesce(h.survivor, f.dish_id) AS dish_id
+  FROM wh_fact_orders f
+  LEFT JOIN r ON f.restaurant_id = r.id
+  LEFT JOIN h ON f.dish_id = h.id
+)
+SELECT min(order_id) AS order_id, date_id, price_inr, rating, rating_count, location_id, restaurant_id,
+       category_id, dish_id
+FROM f GROUP BY date_id, price_inr, rating, rating_count, location_id, restaurant_id, category_id, dish_id
+"""

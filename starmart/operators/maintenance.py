@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import key_name, text_key
@@ -54,8 +54,10 @@ def new_members(values: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataF
     ``values`` holds the natural key columns. Returns the dimension's columns.
     """
     incoming = values.groupBy(*_member_keys(spec)).agg(*[F.min(c).alias(c) for c in spec.natural_key])
-    known = dim.select(*_member_keys(spec)).distinct()
-    unmatched = incoming.join(known, _keys(spec), "left_anti").select(*spec.natural_key)
+    known = dim.select(*[k.alias(f"_known{i}") for i, k in enumerate(_member_keys(spec))]).distinct()
+    # NULL is a value here: a NULL name matches an existing NULL member.
+    same = [F.col(k).eqNullSafe(F.col(f"_known{i}")) for i, k in enumerate(_keys(spec))]
+    unmatched = incoming.join(known, same, "left_anti").select(*spec.natural_key)
     if spec.name == DIM_DATE.name:
         unmatched = date_attributes(unmatched, "full_date")
     keyed = add_surrogate_key(unmatched, spec.id_col, list(spec.natural_key), offset=max_id(dim, spec.id_col))
@@ -133,11 +135,13 @@ def append_batch(
 
 
 def survivor_map(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Each id of a dimension with its group's survivor: the smallest id of equal names."""
-    survivors = dim.groupBy(*_member_keys(spec)).agg(F.min(spec.id_col).alias("_survivor"))
-    return dim.select(spec.id_col, *_member_keys(spec)).join(survivors, _keys(spec)).select(
-        spec.id_col, "_survivor"
-    )
+    """Each id of a dimension with its group's survivor: the smallest id of equal names.
+
+    NULL names form one group. The window runs over the dimension, one name
+    group per partition key.
+    """
+    group = Window.partitionBy(*_member_keys(spec))
+    return dim.select(spec.id_col, F.min(spec.id_col).over(group).alias("_survivor")).distinct()
 
 
 def repair_double_load(star: Star, specs: Sequence[DimensionSpec]) -> tuple[dict[str, DataFrame], DataFrame]:

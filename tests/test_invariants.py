@@ -216,3 +216,15 @@ def test_denormalized_star_restores_the_clean_fact_rows(spark, scratch_dir):
     expected = canon(maintenance.fact_candidates(clean), "order_date")
     assert wide.count() == expected.count()
     assert wide.exceptAll(expected).count() == 0 and expected.exceptAll(wide).count() == 0
+
+
+def test_null_names_form_one_group(spark):
+    # Invented dimension rows for the test: two NULL-named members and a case variant.
+    dim = spark.createDataFrame([(1, "Grill"), (2, None), (3, "GRILL"), (4, None)],
+                                "restaurant_id long, restaurant_name string")
+    survivors = {r.restaurant_id: r._survivor for r in maintenance.survivor_map(dim, DIM_RESTAURANT).collect()}
+    assert survivors == {1: 1, 2: 2, 3: 1, 4: 2}
+    values = spark.createDataFrame([(None,), ("grill",), ("Kiosk",)], "restaurant_name string")
+    merged = maintenance.upsert_dimension(values, dim, DIM_RESTAURANT)
+    added = merged.join(dim, "restaurant_id", "left_anti").collect()
+    assert [(r.restaurant_id, r.restaurant_name) for r in added] == [(5, "Kiosk")]
