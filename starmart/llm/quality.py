@@ -23,7 +23,7 @@ FEATURES = 10_000
 # At most this many trusted texts are used, chosen by a hash of their ids.
 TRUSTED_TEXTS = 20_000
 # Texts whose features are on average this much rarer in trusted texts are rejected.
-MIN_SCORE = -0.5
+MIN_SCORE = -0.08
 
 
 def _with_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
