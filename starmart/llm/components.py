@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 
 
@@ -22,12 +23,12 @@ def connected_components(links: DataFrame) -> DataFrame:
                          .select("node", F.least("node", "low").alias("component")))
     while True:
         near = (
-            both.join(labels.select(F.col("node").alias("b"), "component"), "b")
+            join_small(both, labels.select(F.col("node").alias("b"), "component"), "b")
             .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
         )
         hop = labels.select(F.col("node").alias("component"), F.col("component").alias("far"))
         step = materialize(
-            labels.join(near, "node").join(hop, "component")
+            join_small(near.join(labels, "node"), hop, "component")
             .select("node", F.least("component", "near", "far").alias("component"),
                     (F.least("near", "far") < F.col("component")).alias("moved"))
         )

@@ -22,20 +22,23 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.bloom import bloom_filter
 from starmart.llm.components import connected_components
 from starmart.llm.tally import tally
 from starmart.llm.words import hash_words, shingle_hashes, text_slices
+from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 
 # Counters of the frequency table that orders shingles: 4 bytes each, 16 MB in all.
 # Shingles that share a counter only lose some of the order's sharpness.
 _COUNTERS = 1 << 22
+# Shingles seen this much more often than the average counter are common; they are
+# sure to be shared, so their holders need not meet in one task to find that out.
+_COMMON = 10_000
 # The full join takes over once it compares at most this many pairs per prefix entry.
-_PAIRS_PER_ENTRY = 4
+_PAIRS_PER_ENTRY = 50
 _MAX_PIVOT_ROUNDS = 8
 _SUFFIX_PARTS = 16
 
@@ -50,12 +53,16 @@ def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
 
 
 def _records(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each text's set size, a 128-bit digest of its set and its rare-first prefix."""
+    """Each text's set size, a 128-bit digest of its set and its rare-first prefix.
+
+    ``n_rare`` is the number of shingles in the prefix that come before the common ones.
+    """
 
     def counters(part):
         return _counter(shingle_hashes(hash_words(part.column("text")), words)[0])
 
     totals = tally(docs.select("text"), counters, _COUNTERS)
+    common = _COMMON + 2 * int(totals.mean())
     frequency = docs.sparkSession.sparkContext.broadcast(np.minimum(totals, 2**32 - 1).astype(np.uint32))
 
     def prefixes(batches):
@@ -67,13 +74,15 @@ def _records(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 kept = n - -(-n * percent // 100) + 1 if n else 0
                 order = np.lexsort((s, often[_counter(s)]))[:kept]
                 rows.append((n, int(s.sum().view(np.int64)) if n else 0,
-                             int((s * (s | np.uint64(1))).sum().view(np.int64)) if n else 0, s[order].view(np.int64)))
-            n, a, b, prefix = zip(*rows)
+                             int((s * (s | np.uint64(1))).sum().view(np.int64)) if n else 0, s[order].view(np.int64),
+                             int((often[_counter(s[order])] < common).sum())))
+            n, a, b, prefix, n_rare = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64()))], ["id", "n", "digest_a", "digest_b", "prefix"])
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(n_rare, pa.int32())],
+                ["id", "n", "digest_a", "digest_b", "prefix", "n_rare"])
 
-    return docs.mapInArrow(prefixes, "id long, n long, digest_a long, digest_b long, prefix array<long>")
+    return docs.mapInArrow(prefixes, "id long, n long, digest_a long, digest_b long, prefix array<long>, n_rare int")
 
 
 def _may_link(percent: int) -> Column:
@@ -86,11 +95,11 @@ def _may_link(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose whole texts are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    may_hold = bloom_filter(ids)
-    texts = docs.where(may_hold(F.xxhash64("id")))
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    pairs = pairs.select("a", "b")
+    first = join_small(docs.select(F.col("id").alias("a"), F.col("text").alias("text_a")), pairs, "a")
+    second = join_small(docs.select(F.col("id").alias("b"), F.col("text").alias("text_b")),
+                        materialize(pairs.select("b").distinct()), "b")
+    both = first.join(second, "b")
 
     def similar(batches):
         edges = np.linspace(0, 2.0**64, _SUFFIX_PARTS + 1)[1:-1].astype(np.uint64)
@@ -124,17 +133,13 @@ def jaccard_components(
     digest = ["n", "digest_a", "digest_b"]
     sets = materialize(
         records.where("n > 0 and id is not null").groupBy(*digest)
-        .agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"))
+        .agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("n_rare").alias("n_rare"))
     )
-    entries = sets.select("id", "n", F.posexplode("prefix").alias("place", "shingle"))
-    # Stored before the join, so that a very common shingle can be split over tasks.
-    shared = materialize(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
-    entries = materialize(entries.join(shared, "shingle").withColumn("component", F.col("id")))
-    links = _search(entries, docs, words, percent)
+    links = _search(_shared_entries(sets), docs, words, percent)
     found = sets.select(*digest, "id")
     if links is not None:
         component = connected_components(links).withColumnRenamed("node", "id")
-        found = found.join(component, "id", "left")
+        found = join_small(found, component, "id", "left")
     else:
         found = found.withColumn("component", F.lit(None).cast("long"))
     found = found.select(*digest, F.coalesce("component", "id").alias("component"))
@@ -143,39 +148,52 @@ def jaccard_components(
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
+def _shared_entries(sets: DataFrame) -> DataFrame:
+    """Prefix shingles that more than one set has, with their holders and places."""
+    entries = sets.select("id", "n", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
+    holders = Window.partitionBy("shingle").orderBy("id")
+    columns = ["shingle", "id", "n", "place"]
+    rare = entries.where("place < n_rare").select(
+        *columns, (F.lag("id").over(holders).isNotNull() | F.lead("id").over(holders).isNotNull()).alias("shared"))
+    return materialize(rare.where("shared").select(*columns).union(entries.where("place >= n_rare").select(*columns)))
+
+
 def _search(entries: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Links that join all similar sets into their components; None if there are none."""
+    """Links that join all similar sets into their components; None if nothing is shared."""
     links = tested = None
+    entries, is_last = entries.withColumn("component", F.col("id")), False
     for turn in range(_MAX_PIVOT_ROUNDS + 1):
-        # Only shingles whose holders are in several components can still join any.
-        held = entries.groupBy("shingle", "component").count().groupBy("shingle").agg(
-            F.sum("count").alias("holders"), F.sum(F.col("count") * F.col("count")).alias("within"))
-        open_lists = materialize(held.where("holders * holders > within"))
-        size = open_lists.agg(F.sum("holders"), F.sum(F.expr("holders * holders - within") / 2)).first()
-        if not size[0]:
-            break
-        entries = materialize(entries.join(open_lists.select("shingle"), "shingle"))
-        last = size[1] <= _PAIRS_PER_ENTRY * size[0] or turn == _MAX_PIVOT_ROUNDS
+        if turn:
+            # Only shingles whose holders are in several components can still join any.
+            open_lists = materialize(
+                entries.groupBy("shingle", "component").count().groupBy("shingle")
+                .agg(F.sum("count").alias("holders"), F.sum(F.col("count") * F.col("count")).alias("within"))
+                .where("holders * holders > within"))
+            holders, pairs = open_lists.agg(F.sum("holders"), F.sum(F.expr("holders * holders - within") / 2)).first()
+            if not holders:
+                break
+            entries = materialize(join_small(entries, open_lists.select("shingle"), "shingle"))
+            is_last = pairs <= _PAIRS_PER_ENTRY * holders or turn == _MAX_PIVOT_ROUNDS
         others = entries
-        if not last:
+        if not is_last:
             # The same few sets win in all their shingles, so few distinct pairs arise.
             first = F.min_by(F.struct("id", "n", "place", "component"), F.xxhash64("id", F.lit(turn)))
             others = materialize(entries.groupBy("shingle").agg(first.alias("p")).select("shingle", "p.*"))
-        order = F.expr("x.id < y.id") if last else F.lit(True)
+        order = F.expr("x.id < y.id") if is_last else F.lit(True)
         pairs = (
             entries.alias("x").join(others.alias("y"), F.expr("x.shingle = y.shingle and x.component <> y.component")
                                     & order & _may_link(percent))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
         )
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = join_small(pairs, tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
         tested = pairs if tested is None else tested.union(pairs)
         found = materialize(_verified(pairs, docs, words, percent))
         links = found if links is None else links.union(found)
-        if last:
+        if is_last:
             break
         component = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("joined"))
-        entries = materialize(entries.join(component, "id", "left").withColumn(
-            "component", F.coalesce("joined", "component")).drop("joined"))
+        entries = join_small(entries, component, "id", "left").withColumn(
+            "component", F.coalesce("joined", "component")).drop("joined")
     return links
