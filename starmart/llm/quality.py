@@ -26,16 +26,22 @@ TRUSTED_TEXTS = 20_000
 MIN_SCORE = -0.08
 
 
+def _joined(hashes: str, distance: int) -> Column:
+    """Hash every element with the one ``distance`` places on; the last ones have none."""
+    later = F.slice(hashes, distance + 1, F.greatest(F.size(hashes), F.lit(1)))
+    return F.zip_with(hashes, later, lambda a, b: F.xxhash64(a, b))
+
+
 def _with_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Id, text and the hashes of its words."""
+    """Id, text and the hashes of its words and of its pairs of neighbouring words."""
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return rows.withColumn("words", F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w)))
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
+    return rows.withColumn("words", words).withColumn("pairs", _joined("words", 1))
 
 
 def _features() -> Column:
-    """Features of a text's words and of its pairs of neighbouring words."""
-    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    return F.transform(F.concat("words", pairs), lambda h: F.pmod(h, F.lit(FEATURES)).cast("int"))
+    """Features of a text's words and pairs."""
+    return F.transform(F.concat("words", "pairs"), lambda h: F.pmod(h, F.lit(FEATURES)).cast("int"))
 
 
 def feature_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
@@ -65,10 +71,10 @@ def feature_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
 
 
 def _repeated_words(words: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words inside runs of ``_WINDOW`` words that occur more than once."""
-    starts = F.when(F.size("words") >= _WINDOW, F.sequence(F.lit(1), F.size("words") - _WINDOW + 1)).otherwise(
-        F.array().cast("array<int>"))
-    runs = words.withColumn("runs", F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, F.lit(_WINDOW)))))
+    """Add ``n_repeat_words``: words inside runs of eight words that occur more than once."""
+    # Pairs joined to fours, and these to eights; the last seven places start no whole run.
+    fours = words.withColumn("fours", _joined("pairs", 2))
+    runs = fours.withColumn("runs", F.slice(_joined("fours", 4), F.lit(1), F.greatest(F.size("words") - _WINDOW + 1, F.lit(0))))
     # Most texts repeat nothing and need no sorting.
     placed = F.transform("runs", lambda run, i: F.struct(run.alias("run"), i.alias("at")))
     repeats = F.size(F.array_distinct("runs")) < F.size("runs")
@@ -78,7 +84,7 @@ def _repeated_words(words: DataFrame) -> DataFrame:
     runs = runs.withColumn("places", F.sort_array(F.transform(F.filter("sorted", same), lambda run: run["at"])))
     covered = F.transform("places", lambda at, i: F.least(F.lit(_WINDOW), F.coalesce(F.get("places", i + 1) - at, F.lit(_WINDOW))))
     total = F.aggregate(covered, F.lit(0), lambda a, b: a + b)
-    return runs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("runs", "sorted", "places")
+    return runs.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("fours", "runs", "sorted", "places")
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
