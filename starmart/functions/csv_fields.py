@@ -12,14 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A comma is outside quotes when an even number of quotes follows it (the line
-# is first given an even number of quotes).
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# is first given an even number of quotes). The quantifiers are possessive: the
+# matcher then neither backtracks nor recurses, however many quotes a line has.
+_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 NULL_MARK = "\\N"
 
-# Valid numeric field text.
-PRICE_PATTERN = r"^[+-]?[0-9]{1,8}(\.[0-9]{1,2})?$"
-RATING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-COUNT_PATTERN = r"^-?[0-9]{1,10}$"
+# Valid numeric field text; any number of leading zeros is fine.
+PRICE_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+RATING_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+COUNT_PATTERN = r"\A-?[0-9]+\z"
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -42,7 +43,7 @@ def split_fields(line: Column, quotes: Column | None = None) -> Column:
     balanced = F.split(F.concat(line, F.lit('"')), _SPLIT_OUTSIDE_QUOTES, -1)
     unbalanced_fix = F.concat(
         F.slice(balanced, 1, F.size(balanced) - 1),
-        F.array(F.regexp_replace(F.element_at(balanced, -1), '"$', "")),
+        F.array(F.regexp_replace(F.element_at(balanced, -1), r'"\z', "")),
     )
     # Lines without quotes, the common case, split on every comma.
     return (
@@ -69,6 +70,6 @@ def numeric_text(field: Column) -> Column:
     return F.when((field != NULL_MARK) & (field != ""), field)
 
 
-def is_valid_number(text: Column, pattern: str) -> Column:
-    """True for NULL text or text matching the numeric pattern."""
-    return text.isNull() | text.rlike(pattern)
+def is_valid_number(text: Column, pattern: str, data_type: str) -> Column:
+    """True for NULL text, or text that matches the pattern and fits the column's type."""
+    return text.isNull() | (text.rlike(pattern) & text.try_cast(data_type).isNotNull())

@@ -4,27 +4,41 @@ Names in the order records come in several spellings of one value: upper case,
 with or without accents (``Café`` and ``CAFE``). Reports and de-duplication treat
 those as equal, while a trailing space still makes a different value.
 
-Spark's ``UNICODE_CI_AI`` collation states the same rule, but grouping on a
-collated column falls back to sort-based aggregation. ``text_key`` instead
-derives a plain binary key with built-in functions, so grouping and joining stay
-hash-based and inside whole-stage code generation. Group or join on the key and
-show one original spelling per group with ``min`` (binary order).
+Spark's ``UNICODE_CI_AI`` collation states the same rule for Latin letters.
+``text_key`` derives a plain key with built-in functions instead, which every kind of
+table and join can hold. Vowel signs of other scripts are letters, not accents, and
+stay. Group or join on the key and show one original spelling per group with
+``min`` (binary order).
 """
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Lower-case Latin letters with diacritics, and the base letter each one folds to
-# (Latin-1 Supplement and Latin Extended-A).
-ACCENTED_LETTERS = "àáâãäåāăąçćĉċčďđèéêëēĕėęěĝğġģĥħìíîïĩīĭįıĵķĺļľŀłñńņňòóôõöøōŏőŕŗřśŝşšţťŧùúûüũūŭůűųŵýÿŷźżž"
-BASE_LETTERS = "aaaaaaaaacccccddeeeeeeeeegggghhiiiiiiiiijklllllnnnnooooooooorrrsssstttuuuuuuuuuuwyyyzzz"
+# Letters that Unicode does not decompose, or not to plain letters, and what they equal.
+_SPECIAL = {"ø": "o", "ł": "l", "ŀ": "l", "đ": "d", "ð": "d", "ħ": "h", "ß": "ss", "æ": "ae", "œ": "oe"}
+
+
+def _folds() -> dict[str, str]:
+    """Lower-case Latin letters beyond ASCII and what remains of each without its accents."""
+    folds = dict(_SPECIAL)
+    for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]):
+        parts = unicodedata.normalize("NFKD", letter)
+        base = "".join(_SPECIAL.get(c, c) for c in parts if not unicodedata.combining(c))
+        if letter == letter.lower() and base and letter not in folds and base != letter:
+            folds[letter] = base
+    return folds
+
 
-# Combining marks left by decomposed accents (e followed by U+0301).
-_COMBINING_MARKS = r"\p{M}+"
+_FOLDS = _folds()
+_SINGLE = {letter: base for letter, base in _FOLDS.items() if len(base) == 1}
+_DOUBLE = {letter: base for letter, base in _FOLDS.items() if len(base) > 1}
 
-assert len(ACCENTED_LETTERS) == len(BASE_LETTERS)
+# Combining accents left by decomposed letters (e followed by U+0301).
+_COMBINING_ACCENTS = r"[\u0300-\u036F]+"
 
 
 def text_key(col: Column | str) -> Column:
@@ -34,7 +48,9 @@ def text_key(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     lowered = F.lower(c)
-    folded = F.regexp_replace(F.translate(lowered, ACCENTED_LETTERS, BASE_LETTERS), _COMBINING_MARKS, "")
+    folded = F.regexp_replace(F.translate(lowered, "".join(_SINGLE), "".join(_SINGLE.values())), _COMBINING_ACCENTS, "")
+    for letter, base in _DOUBLE.items():
+        folded = F.replace(folded, F.lit(letter), F.lit(base))
     # Pure ASCII text (as many bytes as characters) has no accents to fold.
     return F.when(F.octet_length(c) == F.length(c), lowered).otherwise(folded)
 

@@ -27,17 +27,20 @@ _PCT = hundredths(round_int("10000 * (total_orders - previous_month)", "previous
 def _trend_sql(group_cols: list[str], partition: str | None) -> str:
     cols = ", ".join(f"d.{c}" for c in group_cols)
     order = ", ".join(group_cols)
-    complete = " AND ".join(f"{c} IS NOT NULL" for c in group_cols)
-    over = f"PARTITION BY {partition}, complete ORDER BY {order}" if partition else f"PARTITION BY complete ORDER BY {order}"
+    named = " AND ".join(f"{c} IS NOT NULL" for c in group_cols)
+    placed = " AND ".join(f"{c} IS NOT NULL" for c in group_cols if c != "month_name")
+    nulls_first = ", ".join(f"{c} NULLS FIRST" for c in group_cols)
+    parts = f"{partition}, placed" if partition else "placed"
+    over = f"PARTITION BY {parts} ORDER BY {nulls_first} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return f"""
 WITH t AS (
   SELECT {cols}, CAST(count(*) AS BIGINT) AS total_orders,
          CAST(sum(f.price_inr) AS DECIMAL(20,2)) AS revenue
   FROM wh_fact_orders f JOIN wh_dim_date d ON f.date_id = d.date_id
   GROUP BY {cols}
-), c AS (SELECT *, ({complete}) AS complete FROM t
+), c AS (SELECT *, ({placed}) AS placed, CASE WHEN {named} THEN total_orders END AS named_orders FROM t
 ), g AS (
-  SELECT *, CASE WHEN complete THEN CAST(lag(total_orders) OVER ({over}) AS BIGINT) END AS previous_month FROM c
+  SELECT *, CASE WHEN placed THEN CAST(last_value(named_orders IGNORE NULLS) OVER ({over}) AS BIGINT) END AS previous_month FROM c
 )
 SELECT {order}, total_orders, revenue, previous_month, {_PCT} AS pct FROM g ORDER BY {order}
 """

@@ -61,7 +61,7 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_lines"), ["file_name", "line_no"])
+    return spread(read_table(spark, data_dir, "feed_lines"))
 
 
 def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

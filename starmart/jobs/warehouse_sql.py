@@ -69,9 +69,9 @@ BUILD_STAR_SQL = star_view_sql(_CLEAN)
 
 # Feed parsing: commas outside double quotes become a unit separator, then split.
 _NUMBERS = {
-    "price_inr": ("[+-]?[0-9]{1,8}([.][0-9]{1,2})?", "DECIMAL(10,2)"),
+    "price_inr": ("[+-]?[0-9]+([.][0-9]{1,2})?", "DECIMAL(10,2)"),
     "rating": ("[+-]?[0-9]+([.][0-9]+)?", "FLOAT"),
-    "rating_count": ("-?[0-9]{1,10}", "INTEGER"),
+    "rating_count": ("-?[0-9]+", "INTEGER"),
 }
 _COLUMNS = TEN.split(", ")
 

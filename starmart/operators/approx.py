@@ -47,7 +47,7 @@ def frequent_dishes(star: Star, share: float = 0.01) -> DataFrame:
     )
 
 
-def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY, step: float = 0.005) -> DataFrame:
+def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY, step: float = 0.01) -> DataFrame:
     """Approximate p50, p90 and p99 of price per category group.
 
     Each value is an actual price of the group. The summary is asked for each

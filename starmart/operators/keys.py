@@ -94,8 +94,8 @@ def add_stored_position(df_with_metadata: DataFrame, id_col: str = "id") -> Data
     files = df_with_metadata.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    # One row per file; adaptive execution broadcasts it once its measured size is small.
-    keyed = df_with_metadata.join(offsets, "_file")
+    # One row per file.
+    keyed = df_with_metadata.join(F.broadcast(offsets), "_file")
     key = (F.col("_before") + F.col("_row_index") + F.lit(1)).cast("long")
     cols = [c for c in df_with_metadata.columns if c not in ("_file", "_row_index")]
     return keyed.select(key.alias(id_col), *cols)

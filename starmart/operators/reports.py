@@ -94,27 +94,29 @@ def period_growth(
     order_cols: Sequence[str],
     restart_cols: Sequence[str] = (),
     pct_type: str = PCT_TYPE,
-    key_cols: Sequence[str] | None = None,
+    label_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``previous_month`` (the previous period with orders) and ``pct``.
 
     ``restart_cols`` makes the look-back restart within each value (each year).
-    A period with a NULL in any of ``key_cols`` (default: restart and order
-    columns) is not earlier or later than any other: it has no previous period
-    and is never one. The input has one row per period; with no restart the
+    A period with a NULL in a restart or order column is not earlier or later than
+    any other: it has no previous period and is never one. ``label_cols`` are order
+    columns that only name a period (the month's name): a period without a name has
+    a previous one, but is not one for others. The input has one row per period; with no restart the
     window runs in one task over those few rows (twelve per year).
     """
-    keys = list(key_cols) if key_cols else [*restart_cols, *order_cols]
-    complete = F.lit(True)
-    for c in keys:
-        complete = complete & F.col(c).isNotNull()
-    w = Window.partitionBy(*restart_cols, "_complete").orderBy(*order_cols)
-    prev = F.when(F.col("_complete"), F.lag("total_orders").over(w))
+    placed = named = F.lit(True)
+    for c in [*restart_cols, *order_cols]:
+        named = named & F.col(c).isNotNull()
+        if c not in label_cols:
+            placed = placed & F.col(c).isNotNull()
+    earlier = Window.partitionBy(*restart_cols, "_placed").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.when(F.col("_placed"), F.last(F.when(named, F.col("total_orders")), ignorenulls=True).over(earlier))
     return (
-        totals.withColumn("_complete", complete)
+        totals.withColumn("_placed", placed)
         .withColumn("previous_month", prev)
         .withColumn("pct", growth_pct(F.col("total_orders"), F.col("previous_month"), pct_type))
-        .drop("_complete")
+        .drop("_placed")
     )
 
 
@@ -179,7 +181,8 @@ def monthly_trend(star: Star, continuous: bool = False, pct_type: str = PCT_TYPE
     totals = _date_totals(star, ["year", "month", "month_name"]).select(
         "year", "month", "month_name", F.col("orders").alias("total_orders"), revenue_col()
     )
-    out = period_growth(totals, ["year", "month", "month_name"], () if continuous else ["year"], pct_type)
+    out = period_growth(totals, ["year", "month", "month_name"], () if continuous else ["year"], pct_type,
+                        label_cols=["month_name"])
     return out.orderBy("year", "month", "month_name")
 
 

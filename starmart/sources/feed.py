@@ -9,7 +9,8 @@ raises. A line that does not parse is quarantined with a reason:
 
 - ``empty``: nothing is left after removing a trailing carriage return
 - ``field_count``: the line does not have exactly ten fields
-- ``bad_number``: a numeric field is neither ``\\N``, empty nor a valid number
+- ``bad_number``: a numeric field is neither ``\\N``, empty nor a number
+  that fits its column
 
 Nothing is de-duplicated here: resent files and repeated lines load again.
 """
@@ -64,9 +65,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     step4 = step3.select(
         "file_name", "line_no", "line", "_body", F.size("_f").alias("_n"), *values
     )
+    typed = {"price_inr": PRICE_TYPE, "rating": "float", "rating_count": "int"}
     numbers_ok = F.lit(True)
     for name, pattern in numeric.items():
-        numbers_ok = numbers_ok & is_valid_number(F.col(name), pattern)
+        numbers_ok = numbers_ok & is_valid_number(F.col(name), pattern, typed[name])
     reason = (
         F.when(F.col("_body") == "", F.lit("empty"))
         .when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
@@ -74,7 +76,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     step5 = step4.select("*", reason.alias("reason"))
     good = F.col("reason").isNull()
-    typed = {"price_inr": PRICE_TYPE, "rating": "float", "rating_count": "int"}
     return step5.select(
         "file_name",
         "line_no",

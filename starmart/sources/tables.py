@@ -16,6 +16,9 @@ from starmart.model import STAR_TABLES, Star
 from starmart.session import run_concurrently
 
 
+INPUT_PARTITIONS_CONF = "starmart.input.partitions"
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in ``folder``; a single ``.parquet`` file or folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -26,18 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when its scan has fewer splits than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows out to as many tasks as ``starmart.input.partitions`` says; unset, return ``df``.
 
-    Large inputs already arrive in many splits and are returned unchanged. An
-    input stored as a few large, unsplittable blocks would otherwise run all of
-    its parsing and key computation in a few tasks.
+    Only for small inputs stored as one or two unsplittable blocks, whose parsing
+    would else run in as many tasks. Large inputs arrive in enough splits, and
+    dealing them out would shuffle every column for nothing.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *(columns or df.columns))
+    partitions = int(df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_star(spark: SparkSession, folder: str, prefix: str = "") -> Star:
