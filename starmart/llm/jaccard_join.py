@@ -20,6 +20,8 @@ components is left out.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,14 +33,15 @@ from starmart.llm.words import hash_words, shingle_hashes, text_slices
 from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 
-# Counters of the frequency table that orders shingles: 4 bytes each, 16 MB in all.
+# Counters of the frequency table that orders shingles: 4 bytes each, 8 MB in all.
 # Shingles that share a counter only lose some of the order's sharpness.
-_COUNTERS = 1 << 22
+_COUNTERS = 1 << 21
 # Shingles seen this much more often than the average counter are common; they are
 # sure to be shared, so their holders need not meet in one task to find that out.
 _COMMON = 10_000
-# The full join takes over once it compares at most this many pairs per prefix entry.
-_PAIRS_PER_ENTRY = 50
+# The full join takes over once it compares at most this many pairs per prefix entry,
+# or once another pivot would hardly lower their number.
+_PAIRS_PER_ENTRY = 4
 _MAX_PIVOT_ROUNDS = 8
 _SUFFIX_PARTS = 16
 
@@ -135,10 +138,9 @@ def jaccard_components(
         records.where("n > 0 and id is not null").groupBy(*digest)
         .agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("n_rare").alias("n_rare"))
     )
-    links = _search(_shared_entries(sets), docs, words, percent)
+    component = _search(_shared_entries(sets), docs, words, percent)
     found = sets.select(*digest, "id")
-    if links is not None:
-        component = connected_components(links).withColumnRenamed("node", "id")
+    if component is not None:
         found = join_small(found, component, "id", "left")
     else:
         found = found.withColumn("component", F.lit(None).cast("long"))
@@ -149,18 +151,23 @@ def jaccard_components(
 
 
 def _shared_entries(sets: DataFrame) -> DataFrame:
-    """Prefix shingles that more than one set has, with their holders and places."""
-    entries = sets.select("id", "n", "n_rare", F.posexplode("prefix").alias("place", "shingle"))
+    """Prefix shingles that more than one set has, with their holders and places.
+
+    ``before`` is the shingle before it in the holder's order.
+    """
+    entries = sets.select("id", "n", "n_rare", "prefix", F.posexplode("prefix").alias("place", "shingle")).withColumn(
+        "before", F.get("prefix", F.col("place") - 1))
     holders = Window.partitionBy("shingle").orderBy("id")
-    columns = ["shingle", "id", "n", "place"]
+    columns = ["shingle", "id", "n", "place", "before"]
     rare = entries.where("place < n_rare").select(
         *columns, (F.lag("id").over(holders).isNotNull() | F.lead("id").over(holders).isNotNull()).alias("shared"))
     return materialize(rare.where("shared").select(*columns).union(entries.where("place >= n_rare").select(*columns)))
 
 
 def _search(entries: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """Links that join all similar sets into their components; None if nothing is shared."""
-    links = tested = None
+    """Components ``(id, component)`` of all sets that link to others; None if nothing is shared."""
+    component = tested = None
+    pairs_before = math.inf
     entries, is_last = entries.withColumn("component", F.col("id")), False
     for turn in range(_MAX_PIVOT_ROUNDS + 1):
         if turn:
@@ -169,17 +176,21 @@ def _search(entries: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 entries.groupBy("shingle", "component").count().groupBy("shingle")
                 .agg(F.sum("count").alias("holders"), F.sum(F.col("count") * F.col("count")).alias("within"))
                 .where("holders * holders > within"))
-            holders, pairs = open_lists.agg(F.sum("holders"), F.sum(F.expr("holders * holders - within") / 2)).first()
+            holders, n_pairs = open_lists.agg(F.sum("holders"), F.sum(F.expr("holders * holders - within") / 2)).first()
             if not holders:
                 break
             entries = materialize(join_small(entries, open_lists.select("shingle"), "shingle"))
-            is_last = pairs <= _PAIRS_PER_ENTRY * holders or turn == _MAX_PIVOT_ROUNDS
+            is_last = n_pairs <= _PAIRS_PER_ENTRY * holders or 2 * n_pairs > pairs_before or turn == _MAX_PIVOT_ROUNDS
+            pairs_before = n_pairs
         others = entries
         if not is_last:
-            # The same few sets win in all their shingles, so few distinct pairs arise.
-            first = F.min_by(F.struct("id", "n", "place", "component"), F.xxhash64("id", F.lit(turn)))
+            # The same few sets win in all their shingles, so few distinct pairs arise. The
+            # smallest id comes first: copies tend to follow their original, which is like them all.
+            rank = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+            first = F.min_by(F.struct("id", "n", "place", "component"), rank)
             others = materialize(entries.groupBy("shingle").agg(first.alias("p")).select("shingle", "p.*"))
-        order = F.expr("x.id < y.id") if is_last else F.lit(True)
+        # Two sets that also share the shingle before this one have met there already.
+        order = F.expr("x.id < y.id and not coalesce(x.before = y.before, false)") if is_last else F.lit(True)
         pairs = (
             entries.alias("x").join(others.alias("y"), F.expr("x.shingle = y.shingle and x.component <> y.component")
                                     & order & _may_link(percent))
@@ -190,10 +201,11 @@ def _search(entries: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         pairs = materialize(pairs)
         tested = pairs if tested is None else tested.union(pairs)
         found = materialize(_verified(pairs, docs, words, percent))
-        links = found if links is None else links.union(found)
+        # Earlier links count as one from each set to its component, which keeps chains short.
+        links = found if component is None else found.union(component.select("id", "component"))
+        component = connected_components(links).withColumnRenamed("node", "id")
         if is_last:
             break
-        component = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("joined"))
-        entries = join_small(entries, component, "id", "left").withColumn(
+        entries = join_small(entries, component.withColumnRenamed("component", "joined"), "id", "left").withColumn(
             "component", F.coalesce("joined", "component")).drop("joined")
-    return links
+    return component

@@ -28,11 +28,14 @@ def tally(docs: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray], size:
         pieces = [(i, total[i : i + _PIECE]) for i in range(0, size, _PIECE)]
         pieces = [(i, p) for i, p in pieces if p.any()]
         for i, piece in pieces:
-            # Counts of one task are small numbers: narrow types keep the pieces short.
-            narrow = piece.astype(np.min_scalar_type(int(piece.max())))
-            yield pa.RecordBatch.from_pydict(
-                {"place": pa.array([i], pa.int64()), "width": pa.array([narrow.itemsize], pa.int32()),
-                 "counts": pa.array([narrow.tobytes()], pa.binary())})
+            yield narrow(i, piece)
+
+    def narrow(place, piece):
+        """A row with counts in the smallest type that holds them all."""
+        small = piece.astype(np.min_scalar_type(int(piece.max())))
+        return pa.RecordBatch.from_pydict(
+            {"place": pa.array([place], pa.int64()), "width": pa.array([small.itemsize], pa.int32()),
+             "counts": pa.array([small.tobytes()], pa.binary())})
 
     def added(batches):
         totals: dict[int, np.ndarray] = {}
@@ -41,14 +44,12 @@ def tally(docs: DataFrame, places: Callable[[pa.RecordBatch], np.ndarray], size:
                 piece = np.frombuffer(counts, f"u{width}").astype(np.int64)
                 totals[i] = totals[i] + piece if i in totals else piece
         for i, piece in totals.items():
-            yield pa.RecordBatch.from_pydict(
-                {"place": pa.array([i], pa.int64()), "width": pa.array([8], pa.int32()),
-                 "counts": pa.array([piece.astype("u8").tobytes()], pa.binary())})
+            yield narrow(i, piece)
 
     schema = "place long, width int, counts binary"
     table = np.zeros(size, np.int64)
     pieces = docs.mapInArrow(of_task, schema).repartition("place").mapInArrow(added, schema)
-    for row in pieces.collect():
-        piece = np.frombuffer(row.counts, "u8").astype(np.int64)
+    for row in pieces.toLocalIterator():
+        piece = np.frombuffer(row.counts, f"u{row.width}").astype(np.int64)
         table[row.place : row.place + len(piece)] = piece
     return table
