@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import Star
-from starmart.operators import audit, reports
+from starmart.operators import audit, quality, reports
+from starmart.schemas import CLEAN
 from starmart.sources.tables import read_star, read_table
 
 WAREHOUSE_PREFIX = "wh_"
@@ -68,6 +69,14 @@ def day_of_week_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_of_week_pattern(warehouse(spark, data_dir))
 
 
+def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_trend(warehouse(spark, data_dir))
+
+
+def location_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.location_drilldown(warehouse(spark, data_dir))
+
+
 def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.state_revenue_share(warehouse(spark, data_dir))
 
@@ -122,6 +131,11 @@ def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return denormalize(warehouse(spark, data_dir))
 
 
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's orders in the clean table's schema."""
+    return quality.conform_schema(denormalize_star(spark, data_dir), CLEAN, {"order_date": "full_date"})
+
+
 def _wh_names() -> dict[str, str]:
     from starmart.model import STAR_TABLES
 

@@ -154,6 +154,42 @@ JOIN wh_dim_category c ON f.category_id = c.category_id
 JOIN wh_dim_dish di ON f.dish_id = di.dish_id
 """
 
+CONFORM_SCHEMA_SQL = f"""
+SELECT state, city, full_date AS order_date, restaurant_name, location, category, dish_name, price_inr,
+       CAST(rating AS FLOAT) AS rating, rating_count FROM ({DENORMALIZE_STAR_SQL})
+"""
+
+DAILY_TREND_SQL = f"""
+WITH o AS (
+  SELECT d.full_date, count(*) AS n, sum(f.price_inr) AS r
+  FROM wh_fact_orders f JOIN wh_dim_date d ON f.date_id = d.date_id WHERE d.full_date IS NOT NULL GROUP BY 1
+), c AS (
+  SELECT CAST(unnest(generate_series(min(full_date), max(full_date), INTERVAL 1 DAY)) AS DATE) AS full_date FROM o
+), t AS (
+  SELECT c.full_date, CAST(coalesce(o.n, 0) AS BIGINT) AS total_orders, CAST(coalesce(o.r, 0) AS DECIMAL(20,2)) AS revenue
+  FROM c LEFT JOIN o ON c.full_date = o.full_date
+), w AS (
+  SELECT *, sum(total_orders) OVER seven AS s, count(*) OVER seven AS days FROM t
+  WINDOW seven AS (ORDER BY full_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT full_date, total_orders, revenue,
+       CASE WHEN days = 7 THEN {hundredths(round_int('100 * s', '7'), 'DECIMAL(12,2)')} END AS avg_orders_7d FROM w
+"""
+
+
+def _location_level(level: str, names: list[str]) -> str:
+    shown = ", ".join(f"min(l.{c}) AS {c}" if c in names else f"CAST(NULL AS VARCHAR) AS {c}" for c in ("state", "city", "location"))
+    groups = ", ".join(key(f"l.{c}") for c in names)
+    return f"""
+SELECT '{level}' AS level, {shown}, CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(f.price_inr) AS DECIMAL(20,2)) AS revenue
+FROM wh_fact_orders f JOIN wh_dim_location l ON f.location_id = l.location_id
+{f"GROUP BY {groups}" if names else "HAVING count(*) > 0"}
+"""
+
+
+LOCATION_DRILLDOWN_SQL = "UNION ALL".join(_location_level(level, names) for level, names in [
+    ("all", []), ("state", ["state"]), ("city", ["state", "city"]), ("location", ["state", "city", "location"])])
+
 _FK = [
     ("date_id", "wh_dim_date"),
     ("location_id", "wh_dim_location"),

@@ -9,6 +9,8 @@ from starmart.operators import keys, quality
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
+from starmart.sources import csv_files, feed, tables
+from starmart.sources.csv_files import write_csv
 from starmart.sources.tables import read_table, scan_table, spread, table_path
 
 
@@ -71,6 +73,28 @@ def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select(*BUSINESS_COLUMNS, "row_key")
 
 
+def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the staging rows to CSV files and load these again, value for value."""
+    path = f"{new_run_dir(spark, 'load_csv')}/order_rows"
+    write_csv(order_rows(spark, data_dir), path, escaped=True)
+    return csv_files.load_csv(spark, path, escaped=True)
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the staging rows and replace them in place by the same rows with real dates."""
+    path = table_path(new_run_dir(spark, "write_table"), "order_rows")
+    stored = tables.write_table(order_rows(spark, data_dir), path)
+    return tables.replace_table(quality.convert_date_column(stored), path)
+
+
+def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed's rows to the stored, keyed staging rows; keys go on after the largest."""
+    path = table_path(new_run_dir(spark, "append_table"), "order_rows")
+    tables.write_table(add_surrogate_key(spark, data_dir), path)
+    delivered = feed.loaded_rows(feed.parse_lines(spread(read_table(spark, data_dir, "feed_lines"))))
+    return tables.append_table(delivered.select(*BUSINESS_COLUMNS), path, "row_key")
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each group's first stored row, with its stored position as ``id``."""
     raw = read_table(spark, data_dir, "order_rows").select(

@@ -38,6 +38,9 @@ SELECT order_date, {parsed_date()} AS order_date_new FROM order_rows
 ORDER BY order_date NULLS FIRST LIMIT 10
 """
 
+LOAD_CSV_SQL = f"SELECT {TEN} FROM order_rows"
+WRITE_TABLE_SQL = CONVERT_ORDER_DATE_SQL
+
 _ORDER_TEN = ", ".join(f"{c} NULLS FIRST" for c in TEN.split(", "))
 
 PREVIEW_STAGING_SQL = f"SELECT {TEN} FROM order_rows ORDER BY {_ORDER_TEN} LIMIT 10"

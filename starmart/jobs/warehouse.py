@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.model import DIM_DISH, DIM_RESTAURANT, DIMENSIONS
 from starmart.operators import dimensions as dims_ops
-from starmart.operators import maintenance, reports
+from starmart.operators import deliveries, maintenance, reports
+from starmart.operators.audit import orphan_facts
+from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 from starmart.operators.quality import convert_date_column, dedup_distinct
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir, run_concurrently
 from starmart.sources import feed
-from starmart.sources.tables import publish_star, read_table, spread, table_path
-from starmart.jobs.reports import WAREHOUSE_PREFIX, warehouse
+from starmart.sources.tables import read_table, spread, table_path, write_table
+from starmart.jobs.reports import WAREHOUSE_PREFIX, conform_schema, warehouse
 from starmart.jobs.staging import order_rows
 
 STAR_VIEW_COLUMNS = [
@@ -37,6 +41,11 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_job(spark, data_dir, "dim_date")
 
 
+def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of the observed span. Removing repeated rows changes no first or last day, so it is left out."""
+    return dims_ops.dim_date_calendar(convert_date_column(order_rows(spark, data_dir)))
+
+
 def build_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dimension_job(spark, data_dir, "dim_location")
 
@@ -95,15 +104,86 @@ def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, clean and build everything; report the row count of each table written."""
     folder = new_run_dir(spark, "refresh_warehouse")
-    return plans.refresh_warehouse(_feed_lines(spark, data_dir), folder).row_counts()
+    refreshed = plans.refresh_warehouse(_feed_lines(spark, data_dir), folder)
+    write_table(reconcile_from_load(_feed_files(spark, data_dir), refreshed.load), table_path(folder, "feed_counts"))
+    return refreshed.row_counts()
+
+
+def migrate_old_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star from the old warehouse's orders and the staging rows together, each order once.
+
+    Old facts that point to no dimension row are written to ``orphan_facts``.
+    """
+    folder = new_run_dir(spark, "migrate_old_warehouse")
+    write_table(orphan_facts(warehouse(spark, data_dir)), table_path(folder, "orphan_facts"))
+    both = conform_schema(spark, data_dir).unionByName(convert_date_column(order_rows(spark, data_dir)))
+    clean = write_table(dedup_distinct(both), table_path(folder, "clean"))
+    return plans.build_star(clean, folder)[1].select(*STAR_VIEW_COLUMNS)
+
+
+# Each published report and its column that counts orders, if it has one.
+PUBLISHED_REPORTS = {
+    "kpi_summary": (lambda star: reports.kpi_summary(star.fact_orders), "total_orders"),
+    "monthly_trend": (reports.monthly_trend, "total_orders"),
+    "quarterly_trend": (reports.quarterly_trend, "total_orders"),
+    "yearly_trend": (reports.yearly_trend, "total_orders"),
+    "day_of_week_pattern": (reports.day_of_week_pattern, "total_orders"),
+    "top_cities": (reports.top_cities, "order_cnt"),
+    "state_revenue_share": (reports.state_revenue_share, None),
+    "top_restaurants": (reports.top_restaurants, "order_cnt"),
+    "top_categories": (reports.top_categories, "order_cnt"),
+    "top_restaurants_per_category": (reports.top_restaurants_per_category, "orders"),
+    "top_dishes": (reports.top_dishes, "order_cnt"),
+    "spend_distribution": (lambda star: reports.spend_distribution(star.fact_orders), "total_orders"),
+    "rating_distribution": (lambda star: reports.rating_distribution(star.fact_orders), "cnt"),
+    "cuisine_performance": (reports.cuisine_performance, "order_cnt"),
+}
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the staging rows, build the star, store every report; return rows and orders of each."""
+    folder = new_run_dir(spark, "publish_reports")
+    clean = write_table(dedup_distinct(convert_date_column(order_rows(spark, data_dir))), table_path(folder, "clean"))
+    star, _ = plans.build_star(clean, folder)
+    stored = run_concurrently({
+        name: (lambda name=name, report=report: write_table(report(star), table_path(folder, name)))
+        for name, (report, _) in PUBLISHED_REPORTS.items()})
+    figures = [
+        stored[name].agg(F.count("*").alias("row_count"), (F.sum(orders) if orders else F.lit(None)).cast("long").alias("orders"))
+        .select(F.lit(name).alias("report"), "row_count", "orders") for name, (_, orders) in PUBLISHED_REPORTS.items()]
+    return reduce(DataFrame.unionByName, figures)
+
+
+def _all_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Files and lines of the feed and of the resends kept beside it, by ``table_name``."""
+    of = lambda kind: reduce(DataFrame.unionByName, [
+        read_table(spark, data_dir, f"{source}_{kind}").withColumn("table_name", F.lit(f"{source}_files"))
+        for source in ("feed", "resend")])
+    return of("files"), of("lines")
+
+
+def feed_resend_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each resent file repeats its original line by line."""
+    return deliveries.compare_resends(*_all_deliveries(spark, data_dir))
+
+
+def load_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest complete version of each delivery; list the versions left out in ``skipped_files``."""
+    folder = new_run_dir(spark, "load_latest_files")
+    files, lines = _all_deliveries(spark, data_dir)
+    versions = write_table(deliveries.mark_latest_versions(files, lines), table_path(folder, "versions"))
+    write_table(versions.where("not is_latest"), table_path(folder, "skipped_files"))
+    chosen = versions.where("is_latest").select(*deliveries.FILE_KEY)
+    return plans.ingest_feed(spread(join_small(lines, chosen, deliveries.FILE_KEY)), folder).staging
 
 
 def feed_to_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw feed lines to the monthly trend report on the freshly built star."""
     folder = new_run_dir(spark, "feed_to_monthly_trend")
     refreshed = plans.refresh_warehouse(_feed_lines(spark, data_dir), folder)
-    return reports.monthly_trend(refreshed.star, pct_type="decimal(38,2)")
+    return reports.monthly_trend(refreshed.star)
 
 
 def merge_feed_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +206,17 @@ def upsert_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_batch_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the clean ``order_rows`` batch to a copy of the warehouse snapshot."""
+    """Write the members and facts that the clean ``order_rows`` add to the warehouse.
+
+    They go to a folder of their own, to be read together with the warehouse's
+    tables; nothing that the warehouse already holds is copied.
+    """
     folder = new_run_dir(spark, "append_batch_to_star")
-    star = publish_star(warehouse(spark, data_dir), folder)
+    star = warehouse(spark, data_dir)
     added, new_facts = maintenance.append_batch(_clean(spark, data_dir), star)
     for spec in DIMENSIONS:
-        added[spec.name].write.mode("append").parquet(table_path(folder, spec.name))
-    fact_rows = new_facts.select(*star.fact_orders.columns)
-    fact_rows.write.mode("append").parquet(table_path(folder, "fact_orders"))
+        write_table(added[spec.name], table_path(folder, spec.name))
+    write_table(new_facts.select(*star.fact_orders.columns), table_path(folder, "fact_orders"))
     return new_facts
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from starmart.jobs.sql_support import key
-from starmart.jobs.staging_sql import CLEAN_STAGING_SQL, TEN, groups, parsed_date
+from starmart.jobs.reports_sql import CONFORM_SCHEMA_SQL
+from starmart.jobs.staging_sql import ADD_SURROGATE_KEY_SQL, CLEAN_STAGING_SQL, CONVERT_ORDER_DATE_SQL, TEN, groups, parsed_date
 
 _CLEAN = f"({CLEAN_STAGING_SQL})"
 
@@ -32,6 +33,15 @@ FROM (SELECT DISTINCT order_date AS full_date FROM {_CLEAN} WHERE order_date IS
 """
 
 
+DIM_DATE_CALENDAR_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY full_date) AS BIGINT) AS date_id, full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       monthname(full_date) AS month_name, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(strftime(full_date, '%U') AS INTEGER) AS week
+FROM (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS full_date FROM {_CLEAN})
+"""
+
+
 def star_view_sql(clean: str) -> str:
     """Facts of a clean row set with dense keys, as the star-building job returns them."""
     return f"""
@@ -66,6 +76,8 @@ FROM f
 
 
 BUILD_STAR_SQL = star_view_sql(_CLEAN)
+MIGRATE_OLD_WAREHOUSE_SQL = star_view_sql(
+    f"(SELECT {TEN} FROM ({groups(f'SELECT {TEN} FROM ({CONFORM_SCHEMA_SQL}) UNION ALL {CONVERT_ORDER_DATE_SQL}')}))")
 
 # Feed parsing: commas outside double quotes become a unit separator, then split.
 _NUMBERS = {
@@ -112,6 +124,44 @@ WITH l AS (
 )
 """
 
+_FILES = """
+SELECT 'feed_files' AS table_name, * FROM feed_files UNION ALL SELECT 'resend_files', * FROM resend_files
+"""
+_DATA_LINES = """
+SELECT 'feed_files' AS table_name, file_name, line_no, regexp_replace(line, '\\r$', '') AS body FROM feed_lines WHERE line_no > 1
+UNION ALL SELECT 'resend_files', file_name, line_no, regexp_replace(line, '\\r$', '') FROM resend_lines WHERE line_no > 1
+"""
+
+FEED_RESEND_CHECK_SQL = f"""
+WITH f AS ({_FILES}), l AS ({_DATA_LINES}),
+t AS (SELECT table_name, file_name, list(DISTINCT struct_pack(line_no, body) ORDER BY struct_pack(line_no, body)) AS content
+      FROM l GROUP BY ALL),
+r AS (SELECT table_name, file_name, regexp_replace(file_name, '_resend[.]csv$', '.csv') AS original_name
+      FROM f WHERE file_name LIKE '%\\_resend.csv' ESCAPE '\\')
+SELECT r.*, CASE WHEN o.file_name IS NOT NULL THEN a.content IS NOT DISTINCT FROM b.content END AS same_lines
+FROM r LEFT JOIN feed_files o ON o.file_name = r.original_name
+LEFT JOIN t a ON a.table_name = r.table_name AND a.file_name = r.file_name
+LEFT JOIN t b ON b.table_name = 'feed_files' AND b.file_name = r.original_name
+"""
+
+LOAD_LATEST_FILES_SQL = f"""
+WITH files AS ({_FILES}), data_lines AS ({_DATA_LINES}),
+counted AS (
+  SELECT f.*, coalesce(n, 0) AS n, coalesce(n, 0) >= coalesce(declared_rows, 0) AS complete,
+         regexp_replace(f.file_name, '_resend[.]csv$', '.csv') AS delivery
+  FROM files f LEFT JOIN (SELECT table_name, file_name, count(*) AS n FROM data_lines WHERE body <> '' GROUP BY ALL) c
+    ON c.table_name = f.table_name AND c.file_name = f.file_name
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY delivery ORDER BY complete DESC, CASE WHEN complete THEN 0 ELSE n END DESC,
+    arrived_at DESC, file_name DESC, table_name DESC) AS place FROM counted
+), chosen AS (SELECT table_name, file_name FROM ranked WHERE place = 1),
+all_lines AS (
+  SELECT l.* FROM feed_lines l JOIN chosen c ON c.table_name = 'feed_files' AND c.file_name = l.file_name
+  UNION ALL SELECT l.* FROM resend_lines l JOIN chosen c ON c.table_name = 'resend_files' AND c.file_name = l.file_name
+)
+SELECT * FROM ({PARSED_FEED.replace("FROM feed_lines", "FROM all_lines")} SELECT file_name, line_no, {_TYPED} FROM p WHERE reason IS NULL)
+"""
+
 INGEST_FEED_FILES_SQL = f"{PARSED_FEED} SELECT file_name, line_no, {_TYPED} FROM p WHERE reason IS NULL"
 QUARANTINE_BAD_LINES_SQL = f"{PARSED_FEED} SELECT file_name, line_no, line, reason FROM p WHERE reason IS NOT NULL"
 RECONCILE_FEED_COUNTS_SQL = f"""{PARSED_FEED},
@@ -154,10 +204,14 @@ SELECT year, month, month_name, total_orders, revenue, previous_month,
        CAST(CAST((CASE WHEN previous_month = 0 THEN NULL ELSE
          sign(10000 * (total_orders - previous_month)) *
          ((2 * abs(CAST(10000 * (total_orders - previous_month) AS HUGEINT)) + previous_month) // (2 * previous_month))
-       END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(38,2)) AS pct
+       END) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS pct
 FROM g
 """
 
+APPEND_TABLE_SQL = f"""
+WITH s AS ({ADD_SURROGATE_KEY_SQL}), n AS ({ADD_SURROGATE_KEY_SQL.replace("order_rows", _FEED_ROWS)})
+SELECT * FROM s UNION ALL SELECT {TEN}, row_key + (SELECT count(*) FROM s) FROM n
+"""
 
 LATE_FEED_ROWS_SQL = f"""
 WITH r AS (SELECT file_name, {parsed_date()} AS order_date FROM ({PARSED_FEED} SELECT file_name, f[3] AS order_date FROM p WHERE reason IS NULL)),

@@ -20,6 +20,7 @@ DISTINCT_RSD = 0.005
 # Rank accuracy of the quantile summaries: relative rank error 1 / 10000.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
+_LOWER_BY = (0.0, *(2.0**-k for k in range(2, 8)))
 
 
 def approx_total_orders(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -47,17 +48,18 @@ def frequent_dishes(star: Star, share: float = 0.01) -> DataFrame:
     )
 
 
-def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY, step: float = 0.01) -> DataFrame:
+def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate p50, p90 and p99 of price per category group.
 
-    Each value is an actual price of the group. The summary is asked for each
-    fraction ``q`` and for ``q - step``; per group, the one whose rank
-    ``ceil(fraction * n)`` lies nearer ``q * n`` is kept, so small groups get the
-    nearest rank rather than the next one up.
+    Each value is an actual price of the group. A summary answers a fraction ``f`` with
+    the price of rank ``ceil(f * n)``, which in small groups may be one above the
+    nearest rank. So it is also asked for fractions a little lower, by halving steps:
+    for every ``n`` up to 128 one of them is between half a rank and a whole rank lower.
+    The answer whose rank is nearest to ``q * n`` is kept.
     """
     dim = star.dim_category.select(DIM_CATEGORY.id_col, "category")
     joined = join_small(star.fact_orders.select(DIM_CATEGORY.id_col, "price_inr"), dim, DIM_CATEGORY.id_col)
-    fractions = [f for q in QUANTILES for f in (q, q - step)]
+    fractions = [q - step for q in QUANTILES for step in _LOWER_BY]
     grouped = joined.groupBy(text_key("category").alias("_k")).agg(
         F.min("category").alias("category"),
         F.count("price_inr").alias("_n"),
@@ -65,13 +67,10 @@ def price_quantiles(star: Star, accuracy: int = QUANTILE_ACCURACY, step: float =
     )
     n = F.col("_n")
 
-    def rank_error(fraction: float):
-        return F.abs(F.ceil(F.lit(fraction) * n) / n - F.lit(fraction))
-
     def pick(i: int, q: float):
-        upper, lower = F.col("_q")[2 * i], F.col("_q")[2 * i + 1]
-        lower_error = F.abs(F.ceil(F.lit(q - step) * n) / n - F.lit(q))
-        return F.when(lower_error < rank_error(q), lower).otherwise(upper)
+        asked = range(i * len(_LOWER_BY), (i + 1) * len(_LOWER_BY))
+        distance = lambda k: F.abs(100 * F.ceil(F.lit(fractions[k]) * n) - round(100 * q) * n)
+        return F.array_min(F.array(*[F.struct(distance(k).alias("distance"), F.col("_q")[k].alias("price")) for k in asked]))["price"]
 
     names = ["p50", "p90", "p99"]
     return grouped.select("category", *[pick(i, q).alias(names[i]) for i, q in enumerate(QUANTILES)])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import text_key
 from starmart.model import DIMENSIONS, FACT_TABLE, Star
+from starmart.operators.joins import join_small
 from starmart.operators.quality import row_counts
 
 
@@ -36,6 +37,18 @@ def check_foreign_keys(star: Star) -> DataFrame:
     return out
 
 
+def orphan_facts(star: Star) -> DataFrame:
+    """Facts with a key that is NULL or that no dimension row has."""
+    facts = star.fact_orders
+    columns = facts.columns
+    found = F.lit(True)
+    for spec in DIMENSIONS:
+        known = f"_has_{spec.id_col}"
+        members = star.dimension(spec).select(spec.id_col, F.lit(True).alias(known))
+        facts, found = join_small(facts, members, spec.id_col, "left"), found & F.col(known).isNotNull()
+    return facts.where(~found).select(*columns)
+
+
 def repeated_keys(df: DataFrame, columns: tuple[str, ...], text: bool) -> DataFrame:
     """One row: ``duplicate_keys`` (values held by several rows) and ``surplus_rows``.
 

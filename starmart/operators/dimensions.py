@@ -8,7 +8,7 @@ natural key order, so the same clean rows always give the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import key_name, month_name, sunday_week, text_key
@@ -60,6 +60,24 @@ def dim_date(clean: DataFrame) -> DataFrame:
     return add_surrogate_key(date_attributes(days), DIM_DATE.id_col, ["full_date"])
 
 
+def calendar_days(df: DataFrame, col: str) -> DataFrame:
+    """``full_date``: every calendar day from the smallest to the largest ``col``; none without a date."""
+    span = df.agg(F.min(col).alias("first"), F.max(col).alias("last")).where("first is not null")
+    return span.select(F.explode(F.sequence("first", "last")).alias("full_date"))
+
+
+def dim_date_calendar(clean: DataFrame) -> DataFrame:
+    """One row per calendar day of the observed span, days without orders included.
+
+    Keys count the days from the first one, so they need no sort.
+    """
+    days = calendar_days(clean, "order_date")
+    first = Window.partitionBy(F.lit(0))  # one row per calendar day
+    keyed = date_attributes(days).withColumn(
+        "date_id", F.date_diff("full_date", F.min("full_date").over(first)).cast("long") + 1)
+    return keyed.select("date_id", "full_date", "year", "month", "month_name", "quarter", "day", "week")
+
+
 def dim_location(clean: DataFrame) -> DataFrame:
     return build_dimension(clean, DIM_LOCATION)
 
@@ -159,7 +177,7 @@ def denormalize(star: Star) -> DataFrame:
     """
     out = star.fact_orders
     for spec in (DIM_DATE, DIM_LOCATION, DIM_RESTAURANT, DIM_CATEGORY, DIM_DISH):
-        out = out.join(star.dimension(spec), spec.id_col)
+        out = join_small(out, star.dimension(spec), spec.id_col)
     return out.select(
         "order_id", "date_id", "full_date", "year", "month", "month_name", "quarter", "day", "week",
         "price_inr", "rating", "rating_count",

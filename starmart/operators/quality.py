@@ -3,7 +3,7 @@
 Two staging rows are equal when all ten business columns are equal, text
 compared ignoring case and accents (see ``starmart.functions.text``), NULL equal
 to NULL and floats compared exactly. Every group of equal rows is found with one
-hash aggregation on binary keys, combined map-side before the shuffle, so a key
+aggregation on binary keys, combined map-side before the shuffle, so a key
 holding a large share of the rows never lands whole in one task.
 """
 
@@ -158,6 +158,9 @@ def find_duplicates(
     return equal_row_groups(df, columns, text_columns).filter(F.col("cnt") > 1)
 
 
+_COPIES_PER_TASK = 100_000
+
+
 def surplus_duplicates(
     df: DataFrame,
     columns: Sequence[str] = BUSINESS_COLUMNS,
@@ -165,13 +168,13 @@ def surplus_duplicates(
 ) -> DataFrame:
     """All copies but one of each group: ``n - 1`` rows with copy numbers 2..n as ``cnt``.
 
-    Built from the group counts, so no group is ever sorted or gathered whole.
+    Built from the group counts, so no group is ever sorted or gathered whole. Large
+    groups are cut into blocks of copy numbers that different tasks write out.
     """
-    dups = find_duplicates(df, columns, text_columns)
-    return dups.select(
-        *columns,
-        F.explode(F.sequence(F.lit(2), F.col("cnt").cast("int"))).alias("cnt"),
-    )
+    blocks = find_duplicates(df, columns, text_columns).select(
+        *columns, "cnt", F.explode(F.sequence(F.lit(2), F.col("cnt").cast("int"), F.lit(_COPIES_PER_TASK))).alias("_from"))
+    last = F.least(F.col("cnt").cast("int"), F.col("_from") + (_COPIES_PER_TASK - 1))
+    return blocks.repartition(*columns, "_from").select(*columns, F.explode(F.sequence("_from", last)).alias("cnt"))
 
 
 def dedup_keep_first(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import day_name, key_name, ratio, spend_bucket, text_key
 from starmart.model import DIM_CATEGORY, DIM_DISH, DIM_LOCATION, DIM_RESTAURANT, Star
+from starmart.operators.dimensions import calendar_days
 from starmart.schemas import FACT_RATING_TYPE, REVENUE_TYPE
 
 PCT_TYPE = "decimal(10,2)"
@@ -93,7 +94,6 @@ def period_growth(
     totals: DataFrame,
     order_cols: Sequence[str],
     restart_cols: Sequence[str] = (),
-    pct_type: str = PCT_TYPE,
     label_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``previous_month`` (the previous period with orders) and ``pct``.
@@ -115,7 +115,7 @@ def period_growth(
     return (
         totals.withColumn("_placed", placed)
         .withColumn("previous_month", prev)
-        .withColumn("pct", growth_pct(F.col("total_orders"), F.col("previous_month"), pct_type))
+        .withColumn("pct", growth_pct(F.col("total_orders"), F.col("previous_month")))
         .drop("_placed")
     )
 
@@ -172,7 +172,7 @@ def _date_totals(star: Star, attributes: Sequence[str]) -> DataFrame:
     return totals_by_attribute(star.fact_orders, star.dim_date, "date_id", attributes, text=False)
 
 
-def monthly_trend(star: Star, continuous: bool = False, pct_type: str = PCT_TYPE) -> DataFrame:
+def monthly_trend(star: Star, continuous: bool = False) -> DataFrame:
     """Orders and revenue per month with month-on-month order growth.
 
     By default the look-back restarts each year; ``continuous`` carries it
@@ -181,7 +181,7 @@ def monthly_trend(star: Star, continuous: bool = False, pct_type: str = PCT_TYPE
     totals = _date_totals(star, ["year", "month", "month_name"]).select(
         "year", "month", "month_name", F.col("orders").alias("total_orders"), revenue_col()
     )
-    out = period_growth(totals, ["year", "month", "month_name"], () if continuous else ["year"], pct_type,
+    out = period_growth(totals, ["year", "month", "month_name"], () if continuous else ["year"],
                         label_cols=["month_name"])
     return out.orderBy("year", "month", "month_name")
 
@@ -221,6 +221,21 @@ def day_of_week_pattern(star: Star) -> DataFrame:
     )
 
 
+def daily_trend(star: Star) -> DataFrame:
+    """Orders and revenue of every calendar day between the first and last day with orders.
+
+    ``avg_orders_7d`` is the mean of a day and the six before it; the first six days
+    have none. Days without orders count as zero.
+    """
+    per_day = _date_totals(star, ["full_date"]).where("full_date is not null").select(
+        "full_date", F.col("orders").alias("total_orders"), revenue_col())
+    days = calendar_days(per_day, "full_date").join(per_day, "full_date", "left").fillna(0, ["total_orders", "revenue"])
+    # One row per calendar day: the window over all of them is one small task.
+    week = Window.partitionBy(F.lit(0)).orderBy("full_date").rowsBetween(-6, 0)
+    mean = F.when(F.count("*").over(week) == 7, ratio(F.sum("total_orders").over(week), F.lit(7), 2, "decimal(12,2)"))
+    return days.select("full_date", "total_orders", revenue_col(), mean.alias("avg_orders_7d")).orderBy("full_date")
+
+
 # --- location, restaurant, category and dish reports -------------------------
 
 
@@ -244,6 +259,25 @@ def state_revenue_share(star: Star) -> DataFrame:
     )
 
 
+def location_drilldown(star: Star) -> DataFrame:
+    """Orders and revenue in total, per state, per city and per area, as rows of one table.
+
+    ``level`` is ``all``, ``state``, ``city`` or ``location``; names below a row's level
+    are NULL. Facts are first added up per location, so the levels are built from
+    rows of the dimension's size.
+    """
+    names = DIM_LOCATION.natural_key
+    joined = totals_by_key(star.fact_orders, ["location_id"]).join(star.dim_location, "location_id")
+    # The grouping id has one bit for each name left out, the last name in the lowest bit.
+    levels = joined.rollup(*[text_key(c).alias(key_name(c)) for c in names]).agg(
+        F.grouping_id().alias("_left_out"), *[F.min(c).alias(c) for c in names],
+        F.sum("orders").alias("total_orders"), F.sum("revenue").alias("revenue"))
+    left_out = F.col("_left_out")
+    level = F.when(left_out == 0, "location").when(left_out == 1, "city").when(left_out == 3, "state").otherwise("all")
+    shown = [F.when(left_out < bound, F.col(c)).alias(c) for c, bound in zip(names, (7, 3, 1))]
+    return levels.select(level.alias("level"), *shown, "total_orders", revenue_col())
+
+
 def top_cities(star: Star, k: int = 10) -> DataFrame:
     """Cities with most orders; same-named cities of different states merge."""
     t = totals_by_attribute(star.fact_orders, star.dim_location, DIM_LOCATION.id_col, ["city"])

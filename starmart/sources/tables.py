@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.model import STAR_TABLES, Star
+from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.session import run_concurrently
 
 
@@ -70,6 +71,14 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, but ``df`` may read the table at ``path`` itself.
+
+    The new rows are checkpointed before the old ones go, so a failed write loses nothing.
+    """
+    return write_table(materialize(df), path)
+
+
 def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` in its order and types; missing columns are NULL."""
     present = set(df.columns)
@@ -92,8 +101,6 @@ def append_table(df: DataFrame, path: str, id_col: str | None = None) -> DataFra
     existing = spark.read.parquet(path)
     rows = conform_to(df, existing.schema) if id_col is None else df
     if id_col is not None:
-        from starmart.operators.keys import add_surrogate_key
-
         order = [c for c in existing.columns if c != id_col]
         start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
         keyed = add_surrogate_key(rows.select(*order), id_col, order, offset=start)

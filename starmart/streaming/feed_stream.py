@@ -31,7 +31,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def feed_stream(
-    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, max_file_age: str = "3650d"
+    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, max_file_age: str = "100000d"
 ) -> DataFrame:
     """Stream of feed lines from the files landing in ``landing_dir``, oldest first.
 
