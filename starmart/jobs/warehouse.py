@@ -245,13 +245,13 @@ def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _feed_files(spark, data_dir).select("file_name", "source", "business_date")
     rows = convert_date_column(feed.loaded_rows(feed.parse_lines(_feed_lines(spark, data_dir))))
     late = F.col("order_date") < F.date_sub(F.col("business_date"), LATE_DAYS)
-    per_file = rows.groupBy("file_name").agg(
+    per_file = join_small(rows, files, "file_name").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("loaded_rows"),
         F.min("order_date").alias("oldest_order_date"),
         F.count_if(F.col("order_date").isNull()).alias("undated_rows"),
+        F.count_if(late).alias("late_rows"),
     )
-    late_counts = rows.join(files, "file_name").groupBy("file_name").agg(F.count_if(late).alias("late_rows"))
-    return files.join(per_file, "file_name", "left").join(late_counts, "file_name", "left").select(
+    return files.join(per_file, "file_name", "left").select(
         "file_name", "source", "business_date",
         F.coalesce("loaded_rows", F.lit(0)).alias("loaded_rows"),
         F.coalesce("late_rows", F.lit(0)).alias("late_rows"),
