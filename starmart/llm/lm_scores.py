@@ -1,8 +1,14 @@
 """Score texts by the difference of two n-gram models' losses.
 
 One model counts trusted texts, the other the whole corpus. Both have the same
-vocabulary, the same hashed tables and the same smoothing, so what differs is the
-text they saw. A low score marks text that reads more like the trusted ones.
+vocabulary and the same smoothing, so what differs is the text they saw. A low score
+marks text that reads more like the trusted ones.
+
+Every word and every pair of neighbouring words is counted exactly. Texts are dealt
+to groups of a bounded size. Each group sends its distinct words and pairs with their
+counts to the ranges of keys that they belong to, where they are added up, and gets
+the totals back. So no task holds a whole model, and a very common word reaches its
+range only once from each group.
 """
 
 from __future__ import annotations
@@ -12,32 +18,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.tally import tally
 from starmart.llm.words import Words, hash_words, mix, text_slices
+from starmart.operators.joins import join_small
+from starmart.operators.keys import materialize
 
-# Places for words and as many for word pairs, in each model.
-PLACES = 1 << 20
-# At most this many trusted texts are used, chosen by a hash of their ids.
-TRUSTED_TEXTS = 50_000
+# Bytes of text in a group, on average. There are as many ranges of keys as groups.
+GROUP_BYTES = 1 << 24
 # A pair's frequency counts fully once its first word was seen far more often than this.
 _PRIOR = 50.0
 
 
-def _places(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Place of every word and of the pair that it forms with the word before it in its text."""
+def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Even key of every word and odd key of the pair that it forms with the word before it in its text."""
     before = np.concatenate([[np.uint64(0)], words.hashes[:-1]]) if len(words.hashes) else words.hashes
     before[words.first[:-1][words.counts() > 0]] = 0
-    low = np.uint64(PLACES - 1)
-    return (words.hashes & low).astype(np.int64), (mix(before * np.uint64(3) + words.hashes) & low).astype(np.int64)
+    return words.hashes & ~np.uint64(1), mix(before * np.uint64(3) + words.hashes) | np.uint64(1)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with their equal bytes side by side, which compresses well."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    """The numbers of all of ``packed``, one after the other."""
+    return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for p in packed])
 
 
 def _losses(word: np.ndarray, pair: np.ndarray, first: np.ndarray, model: tuple) -> np.ndarray:
     """Negative log probability of every word after the one before it."""
-    words, pairs, total = model
-    alone = (words[word] + 1.0) / (total + PLACES)
-    context = np.concatenate([[0.0], words[word[:-1]]]) if len(word) else np.empty(0)
-    context[first] = 0.0
-    seen = np.minimum(pairs[pair], context)
+    counts, total, vocabulary = model
+    alone = (counts[word] + 1.0) / (total + vocabulary)
+    context = np.concatenate([[0.0], counts[word[:-1]]]) if len(word) else np.empty(0)
+    seen = counts[pair]
+    context[first] = seen[first] = 0.0
     return -np.log((seen + _PRIOR * alone) / (context + _PRIOR))
 
 
@@ -49,39 +63,70 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     trusted texts; without any, that model knows no word. Repeated rows get equal
     results; other columns are ignored.
     """
-    ids = (
-        trusted.select(F.col(id_col).alias("id")).dropna().distinct()
-        .orderBy(F.xxhash64("id"), "id").limit(TRUSTED_TEXTS).withColumn("trusted", F.lit(True))
-    )
+    ids = materialize(trusted.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("trusted", F.lit(True)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-
-    def seen(part):
-        words = hash_words(part.column("text"))
-        word, pair = _places(words)
-        places = np.concatenate([word, pair + PLACES])
-        is_trusted = np.repeat(part.column("trusted").is_valid().to_numpy(zero_copy_only=False), words.counts())
-        return np.concatenate([places, places[np.concatenate([is_trusted, is_trusted])] + 2 * PLACES])
-
-    counts = tally(rows.join(F.broadcast(ids), "id", "left").select("text", "trusted"), seen, 4 * PLACES)
-    shared = docs.sparkSession.sparkContext.broadcast(counts.astype(np.float32).reshape(4, PLACES))
-
-    def score(batches):
-        corpus, good = ((*t, t[0].sum(dtype=np.float64)) for t in (shared.value[:2], shared.value[2:]))
-        for part in text_slices(batches):
+    groups = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    texts = join_small(rows, ids, "id", "left").select(
+        F.pmod(F.xxhash64("id", "text"), F.lit(groups)).alias("group"), "id", "text", "trusted")
+
+    def count(table):
+        """The group's counts, a row for each range of keys."""
+        keys, trusted_keys = [], []
+        for part in text_slices(table.to_batches()):
             words = hash_words(part.column("text"))
-            n, (word, pair) = words.counts(), _places(words)
+            is_trusted = np.repeat(part.column("trusted").is_valid().to_numpy(zero_copy_only=False), words.counts())
+            for found in _keys(words):
+                keys.append(found)
+                trusted_keys.append(found[is_trusted])
+        keys, n = np.unique(np.concatenate(keys), return_counts=True)
+        trusted_keys, n_found = np.unique(np.concatenate(trusted_keys), return_counts=True)
+        n_trusted = np.zeros(len(keys), np.int64)
+        n_trusted[np.searchsorted(keys, trusted_keys)] = n_found
+        starts = np.searchsorted(keys, np.array([(i << 64) // groups for i in range(1, groups)], np.uint64))
+        columns = [[_pack(x) for x in np.split(column, starts)] for column in (keys, n, n_trusted)]
+        return pa.table([pa.array([table["group"][0].as_py()] * groups, pa.int64()), pa.array(range(groups), pa.int64()),
+                         *(pa.array(c, pa.binary()) for c in columns)], ["group", "range", "keys", "n", "n_trusted"])
+
+    def add_up(table):
+        """For each group, the totals of its keys in this range, and of all words in it."""
+        sent = table["keys"].to_pylist()
+        keys, place = np.unique(_unpack(sent), return_inverse=True)
+        ends = np.cumsum([len(s) // 8 for s in sent])[:-1]
+        is_word = keys & np.uint64(1) == 0
+        columns = {"group": table["group"], "range": table["range"],
+                   "vocabulary": pa.array([int(is_word.sum())] * len(sent), pa.int64())}
+        for name in ("n", "n_trusted"):
+            totals = np.bincount(place, _unpack(table[name].to_pylist()), len(keys))
+            columns[name] = pa.array([_pack(x) for x in np.split(totals[place], ends)], pa.binary())
+            columns[f"{name}_words"] = pa.array([int(totals[is_word].sum())] * len(sent), pa.int64())
+        return pa.table(columns)
+
+    def score(table, totals):
+        totals = totals.sort_by("range")
+        vocabulary = sum(totals["vocabulary"].to_pylist())
+        models = [(_unpack(totals[name].to_pylist()).astype(np.float64), sum(totals[f"{name}_words"].to_pylist()), vocabulary)
+                  for name in ("n_trusted", "n")]
+        parts = [(part.column("id"), hash_words(part.column("text"))) for part in text_slices(table.to_batches())]
+        keys = np.unique(np.concatenate([found for _, words in parts for found in _keys(words)]))
+        scored = []
+        for ids, words in parts:
+            n, (word, pair) = words.counts(), (np.searchsorted(keys, found) for found in _keys(words))
             first = words.first[:-1][n > 0]
             means = []
-            for model in (good, corpus):
+            for model in models:
                 sums = np.add.reduceat(_losses(word, pair, first, model), first) if len(first) else np.empty(0)
                 mean = np.full(len(n), np.nan)
                 mean[n > 0] = sums / n[n > 0]
                 means.append(mean)
             columns = [pa.array(x, from_pandas=True) for x in (*means, means[0] - means[1])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(n, pa.int64()), *columns],
-                ["id", "n_words", "trusted_loss", "corpus_loss", "score"])
+            scored.append(pa.RecordBatch.from_arrays(
+                [ids, pa.array(n, pa.int64()), *columns], ["id", "n_words", "trusted_loss", "corpus_loss", "score"]))
+        return pa.Table.from_batches(scored)
 
+    counts = texts.groupBy("group").applyInArrow(count, "group long, range long, keys binary, n binary, n_trusted binary")
+    totals = counts.groupBy("range").applyInArrow(
+        add_up, "group long, range long, vocabulary long, n binary, n_words long, n_trusted binary, n_trusted_words long")
     kind = rows.schema["id"].dataType.simpleString()
-    scored = rows.mapInArrow(score, f"id {kind}, n_words long, trusted_loss double, corpus_loss double, score double")
+    scored = texts.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(
+        score, f"id {kind}, n_words long, trusted_loss double, corpus_loss double, score double")
     return scored.withColumnRenamed("id", id_col)

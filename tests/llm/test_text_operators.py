@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import lm_scores
 from starmart.llm.chat import format_chats, read_chat
 from starmart.llm.contamination import find_test_items
 from starmart.llm.jaccard_join import jaccard_components
@@ -137,6 +140,22 @@ def test_trusted_like_texts_score_lower(spark):
     assert max(r.score for r in rows if r.doc_id % 2 == 0) < min(r.score for r in rows if r.doc_id % 2)
 
 
+def test_losses_come_from_exact_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm_scores, "GROUP_BYTES", 2000)
+    texts = [_prose(i, 50, 400) for i in range(40)]
+    models = []
+    for seen in (texts[:9], texts):
+        words, pairs = Counter(w for t in seen for w in t), Counter(p for t in seen for p in zip(t, t[1:]))
+        models.append((words, pairs, sum(words.values()) + len({w for t in texts for w in t})))
+    docs = _docs(spark, [" ".join(t) for t in texts])
+    for r in score_texts(docs, docs.where("doc_id < 9").select("doc_id")).collect():
+        text = texts[r.doc_id]
+        for (words, pairs, total), loss in zip(models, (r.trusted_loss, r.corpus_loss)):
+            chances = [(words[text[0]] + 1) / total] + [
+                (pairs[a, b] + 50 * (words[b] + 1) / total) / (words[a] + 50) for a, b in zip(text, text[1:])]
+            assert loss == pytest.approx(-sum(map(math.log, chances)) / len(text))
+
+
 def test_test_items_are_found_word_for_word(spark):
     item, short = _prose(7, 30, 1000), ["Short", "item"]
     texts = [" ".join(["a", *item[5:25], "b"]), " ".join(item[:12]), "x short, ITEM y", "short x item"]
