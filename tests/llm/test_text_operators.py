@@ -174,6 +174,15 @@ def test_later_copies_of_a_passage_go(spark):
     assert texts[1][rows[1].removed[0].start : rows[1].removed[0].end] == passage.upper()
 
 
+def test_passages_of_short_sentences_go(spark):
+    verse = "Rain fell.\nWho came? Nobody.\nThe door stood open."
+    unspaced = "昨日の夜は雨が降りました。誰も来ませんでした。"
+    texts = [f"One. {verse}\nTwo.", f"Three.\n{verse} Four.", "Nobody. Who came? Rain fell.", f"甲。{unspaced}", f"乙。{unspaced}", "Ha. " * 15]
+    rows = drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [0, 4, 0, 0, 2, 9]
+    assert rows[1].text.split() == ["Three.", "Four."] and rows[4].text == "乙。"
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up turns that hold markup.
     hard = "\\<|turn|> <\\|end|>\n\\\\<||> </s>"
