@@ -29,8 +29,8 @@ URL_RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-# Sites whose pages are all listed as blocked, whatever their domain.
-SPAM_SITES = ("spam-farm", "cheap-pills")
+# Sites for spam, gambling, adults and tracking, whose pages are all listed as blocked, whatever their domain.
+UNWANTED_SITES = ("spam-farm", "cheap-pills", "casino-win", "free-bets", "adult-x", "ads-track")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL may be used, by site rules and the list of blocked URLs."""
     pages = read_table(spark, data_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    is_spam = url_host(F.col("url")).rlike(rf"(\A|\.)({'|'.join(SPAM_SITES)})\.")
-    return judge_urls(pages, rules, pages.where(is_spam).select("url"))
+    is_unwanted = url_host(F.col("url")).rlike(rf"(\A|\.)({'|'.join(UNWANTED_SITES)})\.")
+    return judge_urls(pages, rules, pages.where(is_unwanted).select("url"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from starmart.llm import lm_scores
 from starmart.llm.chat import format_chats, read_chat
 from starmart.llm.contamination import find_test_items
 from starmart.llm.jaccard_join import jaccard_components
+from starmart.llm.jobs import url_verdicts
 from starmart.llm.lm_scores import score_texts
 from starmart.llm.mixing import mix_sources
 from starmart.llm.quality import judge_quality
@@ -24,6 +25,7 @@ from starmart.llm.secrets import find_secrets
 from starmart.llm.shards import assign_shards
 from starmart.llm.url_filter import judge_urls
 from starmart.llm.words import hash_words
+from starmart.sources.tables import write_table
 
 DOCS = "doc_id long, text string, source string, id string, shingle int, size string"
 
@@ -110,6 +112,14 @@ def test_longest_rule_then_list_decides_urls(spark):
         ("www.a.com/en/", "allow"), ("a.com/en/", "block"), (None, "block"), *[(None, "allow")] * 4]
 
 
+def test_pages_of_all_unwanted_sites_are_blocked(spark, scratch_dir):
+    sites = ["spam-farm", "blog.cheap-pills", "casino-win", "www.free-bets", "adult-x", "m.ads-track", "news"]
+    pages = spark.createDataFrame([(i, f"https://{site}.example.org/p{i}") for i, site in enumerate(sites)], "page_id int, url string")
+    write_table(pages, f"{scratch_dir}/pages.parquet")
+    rows = url_verdicts(spark, scratch_dir).orderBy("page_id").collect()
+    assert [(r.listed, r.verdict) for r in rows] == [(True, "block")] * 6 + [(False, "allow")]
+
+
 def test_mix_meets_targets_exactly(spark):
     sources = ["a"] * 30 + ["b"] * 5 + [None] * 5
     texts = [" ".join(_prose(i, 20 + i)) for i in range(40)]
