@@ -6,9 +6,13 @@ returns one row per row of it, with digests in place of long lists.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.byte_pairs import decode_tokens, encode_texts
 from starmart.llm.chat import format_chats, read_chat
 from starmart.llm.contamination import find_test_items
 from starmart.llm.jaccard_join import jaccard_components
@@ -19,6 +23,7 @@ from starmart.llm.repeated_lines import drop_repeated_lines
 from starmart.llm.secrets import PATTERN_KINDS, find_secrets
 from starmart.llm.shards import assign_shards
 from starmart.llm.url_filter import judge_urls, url_host
+from starmart.llm.vector_codes import add_label_error, compress_vectors
 from starmart.sources.tables import read_table
 
 # Host, path and verdict of the site rules.
@@ -110,3 +115,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     shards = assign_shards(read_table(spark, data_dir, "documents"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens, and the digest of what they decode to.
+
+    ``tokenizer_dir`` holds the vocabulary; it defaults to the environment variable TOKENIZER_DIR.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code of each embedding, its error and that of its label, and a digest of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    books_sha256 = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return add_label_error(coded).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books_sha256).alias("codebooks_sha256"))
