@@ -9,9 +9,9 @@ from starmart.operators import keys, quality
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
-from starmart.sources import csv_files, feed, tables
+from starmart.sources import csv_files, feed, tables, versions
 from starmart.sources.csv_files import write_csv
-from starmart.sources.tables import read_table, scan_table, spread, table_path
+from starmart.sources.tables import read_table, scan_table, spread
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +57,9 @@ def surplus_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with an unparseable date, written to their own quarantine table."""
-    folder = new_run_dir(spark, "find_invalid_dates")
-    path = table_path(folder, "invalid_dates")
-    quality.find_invalid_dates(order_rows(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    invalid = quality.find_invalid_dates(order_rows(spark, data_dir))
+    versions.publish_rows(spark, "find_invalid_dates", {"invalid_dates": invalid}, replace=True)
+    return versions.read_published(spark, "find_invalid_dates", "invalid_dates")
 
 
 def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in BUSINESS_COLUMNS]
-    keyed = keys.add_surrogate_key(order_rows(spark, data_dir), "row_key", order)
+    keyed = keys.number_repeated_rows(order_rows(spark, data_dir), "row_key", order)
     return keyed.select(*BUSINESS_COLUMNS, "row_key")
 
 
@@ -81,18 +80,22 @@ def load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the staging rows and replace them in place by the same rows with real dates."""
-    path = table_path(new_run_dir(spark, "write_table"), "order_rows")
-    stored = tables.write_table(order_rows(spark, data_dir), path)
-    return tables.replace_table(quality.convert_date_column(stored), path)
+    """Store the staging rows and replace them by a query over the stored table: the same rows with real dates."""
+    output, table = "write_table", "order_rows"
+    versions.publish_rows(spark, output, {table: order_rows(spark, data_dir)}, replace=True)
+    converted = quality.convert_date_column(versions.read_published(spark, output, table))
+    versions.publish_rows(spark, output, {table: converted}, replace=True)
+    return versions.read_published(spark, output, table)
 
 
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's rows to the stored, keyed staging rows; keys go on after the largest."""
-    path = table_path(new_run_dir(spark, "append_table"), "order_rows")
-    tables.write_table(add_surrogate_key(spark, data_dir), path)
+    output, table = "append_table", "order_rows"
+    versions.publish_rows(spark, output, {table: add_surrogate_key(spark, data_dir)}, replace=True)
     delivered = feed.loaded_rows(feed.parse_lines(spread(read_table(spark, data_dir, "feed_lines"))))
-    return tables.append_table(delivered.select(*BUSINESS_COLUMNS), path, "row_key")
+    new = tables.rows_to_append(delivered.select(*BUSINESS_COLUMNS), versions.read_published(spark, output, table), "row_key")
+    versions.publish_rows(spark, output, {table: new})
+    return versions.read_published(spark, output, table)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +111,6 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "clean_staging")
-    return plans.clean_staging(order_rows(spark, data_dir), folder).clean
+    plans.clean_staging(order_rows(spark, data_dir), folder)
+    versions.publish_folder(spark, "clean_staging", folder, plans.CLEAN_TABLES)
+    return versions.read_published(spark, "clean_staging", "clean").select(*BUSINESS_COLUMNS)

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_DISH, DIM_RESTAURANT, DIMENSIONS
+from starmart.model import DIM_DISH, DIM_RESTAURANT, FACT_TABLE, STAR_TABLES
 from starmart.operators import dimensions as dims_ops
 from starmart.operators import deliveries, maintenance, reports
 from starmart.operators.audit import orphan_facts
@@ -19,6 +19,7 @@ from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir, run_concurrently
 from starmart.sources import feed
 from starmart.sources.tables import read_table, spread, table_path, write_table
+from starmart.sources.versions import publish, publish_folder, publish_rows, read_published
 from starmart.jobs.reports import WAREHOUSE_PREFIX, conform_schema, warehouse
 from starmart.jobs.staging import order_rows
 
@@ -66,6 +67,7 @@ def build_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the star from the clean rows; return the facts with natural values."""
     folder = new_run_dir(spark, "build_star")
     _, facts_wide = plans.build_star(_clean(spark, data_dir), folder)
+    publish_folder(spark, "build_star", folder, STAR_TABLES)
     return facts_wide.select(*STAR_VIEW_COLUMNS)
 
 
@@ -77,13 +79,22 @@ def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_files")
 
 
+def _load_feed(spark: SparkSession, lines: DataFrame, folder: str, output: str, reports) -> plans.FeedLoad:
+    """Parse ``lines`` into staging and quarantine; publish them with the tables that ``reports(load)`` gives."""
+    load = plans.ingest_feed(lines, folder)
+    written = reports(load)
+    for name, report in written.items():
+        write_table(report, table_path(folder, name))
+    publish(spark, output, {name: [path] for name, path in plans.parsed_folders(folder).items()}
+            | {name: [table_path(folder, name)] for name in written})
+    return load
+
+
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every feed file, write staging and quarantine, report per-file counts."""
+    counts = lambda load: {"feed_counts": reconcile_from_load(_feed_files(spark, data_dir), load)}
     folder = new_run_dir(spark, "ingest_feed_files")
-    load = plans.ingest_feed(_feed_lines(spark, data_dir), folder)
-    counts = reconcile_from_load(_feed_files(spark, data_dir), load)
-    counts.write.mode("overwrite").parquet(table_path(folder, "feed_counts"))
-    return load.staging
+    return _load_feed(spark, _feed_lines(spark, data_dir), folder, "ingest_feed_files", counts).staging
 
 
 def reconcile_from_load(files: DataFrame, load: plans.FeedLoad) -> DataFrame:
@@ -103,12 +114,20 @@ def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile_counts(_feed_files(spark, data_dir), parsed)
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, clean and build everything; report the row count of each table written."""
+def _refresh(spark: SparkSession, data_dir: str) -> plans.Refresh:
+    """Load, clean and build everything and publish all tables at once."""
     folder = new_run_dir(spark, "refresh_warehouse")
     refreshed = plans.refresh_warehouse(_feed_lines(spark, data_dir), folder)
     write_table(reconcile_from_load(_feed_files(spark, data_dir), refreshed.load), table_path(folder, "feed_counts"))
-    return refreshed.row_counts()
+    publish(spark, "refresh_warehouse", {name: [path] for name, path in plans.parsed_folders(folder).items()}
+            | {name: [table_path(folder, name)] for name in ("feed_counts", *plans.CLEAN_TABLES)}
+            | {name: [table_path(f"{folder}/star", name)] for name in STAR_TABLES})
+    return refreshed
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, clean and build everything; report the row count of each table written."""
+    return _refresh(spark, data_dir).row_counts()
 
 
 def migrate_old_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +139,9 @@ def migrate_old_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(orphan_facts(warehouse(spark, data_dir)), table_path(folder, "orphan_facts"))
     both = conform_schema(spark, data_dir).unionByName(convert_date_column(order_rows(spark, data_dir)))
     clean = write_table(dedup_distinct(both), table_path(folder, "clean"))
-    return plans.build_star(clean, folder)[1].select(*STAR_VIEW_COLUMNS)
+    _, facts_wide = plans.build_star(clean, folder)
+    publish_folder(spark, "migrate_old_warehouse", folder, ["orphan_facts", "clean", *STAR_TABLES])
+    return facts_wide.select(*STAR_VIEW_COLUMNS)
 
 
 # Each published report and its column that counts orders, if it has one.
@@ -150,6 +171,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = run_concurrently({
         name: (lambda name=name, report=report: write_table(report(star), table_path(folder, name)))
         for name, (report, _) in PUBLISHED_REPORTS.items()})
+    publish_folder(spark, "publish_reports", folder, ["clean", *STAR_TABLES, *PUBLISHED_REPORTS])
     figures = [
         stored[name].agg(F.count("*").alias("row_count"), (F.sum(orders) if orders else F.lit(None)).cast("long").alias("orders"))
         .select(F.lit(name).alias("report"), "row_count", "orders") for name, (_, orders) in PUBLISHED_REPORTS.items()]
@@ -173,64 +195,57 @@ def load_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest complete version of each delivery; list the versions left out in ``skipped_files``."""
     folder = new_run_dir(spark, "load_latest_files")
     files, lines = _all_deliveries(spark, data_dir)
-    versions = write_table(deliveries.mark_latest_versions(files, lines), table_path(folder, "versions"))
-    write_table(versions.where("not is_latest"), table_path(folder, "skipped_files"))
-    chosen = versions.where("is_latest").select(*deliveries.FILE_KEY)
-    return plans.ingest_feed(spread(join_small(lines, chosen, deliveries.FILE_KEY)), folder).staging
+    marked = write_table(deliveries.mark_latest_versions(files, lines), table_path(folder, "marked_files"))
+    chosen = spread(join_small(lines, marked.where("is_latest").select(*deliveries.FILE_KEY), deliveries.FILE_KEY))
+    skipped = lambda load: {"skipped_files": marked.where("not is_latest")}
+    return _load_feed(spark, chosen, folder, "load_latest_files", skipped).staging
 
 
 def feed_to_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw feed lines to the monthly trend report on the freshly built star."""
-    folder = new_run_dir(spark, "feed_to_monthly_trend")
-    refreshed = plans.refresh_warehouse(_feed_lines(spark, data_dir), folder)
-    return reports.monthly_trend(refreshed.star)
+    return reports.monthly_trend(_refresh(spark, data_dir).star)
 
 
 def merge_feed_into_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's parsed rows into the clean table built from ``order_rows``."""
-    folder = new_run_dir(spark, "merge_feed_into_clean")
-    clean_path = table_path(folder, "clean")
-    dedup_distinct(convert_date_column(order_rows(spark, data_dir))).write.mode("overwrite").parquet(clean_path)
+    output, table = "merge_feed_into_clean", "clean"
+    publish_rows(spark, output, {table: dedup_distinct(convert_date_column(order_rows(spark, data_dir)))}, replace=True)
     new_rows = convert_date_column(feed.loaded_rows(feed.parse_lines(_feed_lines(spark, data_dir))))
-    return plans.merge_into_clean(new_rows.select(*BUSINESS_COLUMNS), clean_path)
+    publish_rows(spark, output, {table: plans.missing_rows(new_rows.select(*BUSINESS_COLUMNS), read_published(spark, output, table))})
+    return read_published(spark, output, table)
 
 
 def upsert_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staging restaurant names the dimension lacks, keeping every existing key."""
-    folder = new_run_dir(spark, "upsert_dim_restaurant")
-    dim = read_table(spark, data_dir, WAREHOUSE_PREFIX + DIM_RESTAURANT.name)
+    name = DIM_RESTAURANT.name
+    dim = read_table(spark, data_dir, WAREHOUSE_PREFIX + name)
     names = order_rows(spark, data_dir).select("restaurant_name").filter(F.col("restaurant_name").isNotNull())
-    path = table_path(folder, DIM_RESTAURANT.name)
-    maintenance.upsert_dimension(names, dim, DIM_RESTAURANT).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    publish_rows(spark, "upsert_dim_restaurant", {name: maintenance.upsert_dimension(names, dim, DIM_RESTAURANT)}, replace=True)
+    return read_published(spark, "upsert_dim_restaurant", name)
 
 
 def append_batch_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the members and facts that the clean ``order_rows`` add to the warehouse.
+    """Append the members and facts that the clean ``order_rows`` add to the warehouse; return the new facts.
 
-    They go to a folder of their own, to be read together with the warehouse's
-    tables; nothing that the warehouse already holds is copied.
+    The published tables are the warehouse's stored rows and the new ones together;
+    nothing that the warehouse already holds is copied.
     """
-    folder = new_run_dir(spark, "append_batch_to_star")
-    star = warehouse(spark, data_dir)
-    added, new_facts = maintenance.append_batch(_clean(spark, data_dir), star)
-    for spec in DIMENSIONS:
-        write_table(added[spec.name], table_path(folder, spec.name))
-    write_table(new_facts.select(*star.fact_orders.columns), table_path(folder, "fact_orders"))
+    output = "append_batch_to_star"
+    folder, star = new_run_dir(spark, output), warehouse(spark, data_dir)
+    added, new_facts = maintenance.append_batch(_clean(spark, data_dir), star, stable_inputs=True)
+    rows = added | {FACT_TABLE: new_facts.select(*star.fact_orders.columns)}
+    run_concurrently({name: (lambda df=df, name=name: write_table(df, table_path(folder, name))) for name, df in rows.items()})
+    publish(spark, output, {
+        name: [table_path(data_dir, WAREHOUSE_PREFIX + name), table_path(folder, name)] for name in STAR_TABLES})
     return new_facts
 
 
 def repair_double_loaded_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair restaurant and dish double loads; write repaired dimensions and facts."""
-    folder = new_run_dir(spark, "repair_double_loaded_members")
+    output = "repair_double_loaded_members"
     repaired_dims, facts = maintenance.repair_double_load(warehouse(spark, data_dir), [DIM_RESTAURANT, DIM_DISH])
-    run_concurrently({
-        name: (lambda dim=dim, name=name: dim.write.mode("overwrite").parquet(table_path(folder, name)))
-        for name, dim in repaired_dims.items()
-    })
-    path = table_path(folder, "fact_orders")
-    facts.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    publish_rows(spark, output, repaired_dims | {FACT_TABLE: facts}, replace=True)
+    return read_published(spark, output, FACT_TABLE)
 
 
 LATE_DAYS = 30

@@ -22,7 +22,7 @@ from starmart.model import (
     DimensionSpec,
     Star,
 )
-from starmart.operators.joins import join_small
+from starmart.operators.joins import join_members, join_small
 from starmart.operators.keys import add_surrogate_key
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
 
@@ -34,6 +34,41 @@ def distinct_members(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     ).select(*columns)
 
 
+def all_members(clean: DataFrame) -> DataFrame:
+    """Members of all five dimensions from one pass over the clean rows.
+
+    Each row gives one value per dimension, which are grouped by dimension and value.
+    Returns ``dimension``, ``full_date`` (set for dates only) and ``parts``, the natural key
+    of a text member.
+    """
+    keyed = clean.select("order_date", *[c for spec in TEXT_DIMENSIONS for c in spec.natural_key],
+                         *[text_key(c).alias(key_name(c)) for spec in TEXT_DIMENSIONS for c in spec.natural_key])
+    width = max(len(spec.natural_key) for spec in TEXT_DIMENSIONS)
+
+    def value(spec: DimensionSpec):
+        names = [] if spec is DIM_DATE else [*spec.natural_key]
+        date = F.col("order_date") if spec is DIM_DATE else F.lit(None)
+        text = lambda columns, i: (F.col(columns[i]) if i < len(columns) else F.lit(None)).cast("string")
+        return F.struct(F.lit(spec.name).alias("dimension"), date.cast("date").alias("full_date"),
+                        *[text([key_name(c) for c in names], i).alias(f"k{i}") for i in range(width)],
+                        *[text(names, i).alias(f"v{i}") for i in range(width)])
+
+    values = keyed.select(F.inline(F.array(*[value(spec) for spec in (DIM_DATE, *TEXT_DIMENSIONS)])))
+    members = values.groupBy("dimension", "full_date", *[f"k{i}" for i in range(width)]).agg(
+        *[F.min(f"v{i}").alias(f"v{i}") for i in range(width)])
+    return members.select("dimension", "full_date", F.array(*[f"v{i}" for i in range(width)]).alias("parts"))
+
+
+def key_members(members: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """One dimension from ``all_members``, keyed 1..N in natural key order; dates leave out NULL."""
+    own = members.where(F.col("dimension") == spec.name)
+    if spec.name == DIM_DATE.name:
+        rows = date_attributes(own.where("full_date is not null"))
+    else:
+        rows = own.select(*[F.get("parts", F.lit(i)).alias(c) for i, c in enumerate(spec.natural_key)])
+    return add_surrogate_key(rows, spec.id_col, list(spec.natural_key))
+
+
 def build_dimension(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
     """A text dimension: distinct natural keys with surrogate keys 1..N."""
     members = distinct_members(clean, spec.natural_key)
@@ -94,19 +129,6 @@ def dim_dish(clean: DataFrame) -> DataFrame:
     return build_dimension(clean, DIM_DISH)
 
 
-DIMENSION_BUILDERS = {
-    "dim_date": dim_date,
-    "dim_location": dim_location,
-    "dim_restaurant": dim_restaurant,
-    "dim_category": dim_category,
-    "dim_dish": dim_dish,
-}
-
-
-def build_dimensions(clean: DataFrame) -> dict[str, DataFrame]:
-    return {name: build(clean) for name, build in DIMENSION_BUILDERS.items()}
-
-
 FACT_NATURAL_COLUMNS = ["order_date", "state", "city", "location", "restaurant_name", "category", "dish_name"]
 
 
@@ -115,8 +137,7 @@ def resolve_members(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Rows with a NULL natural key match no member and drop out; blank text
     matches its blank member. Each dimension is broadcast when its row count is
-    within the broadcast limit; otherwise the join shuffles and adaptive
-    execution splits hot keys. The result carries the ids, the members' own
+    within the broadcast limit; otherwise the hottest names are joined apart. The result carries the ids, the members' own
     spellings and the measures.
     """
     rows = clean.filter(
@@ -133,7 +154,7 @@ def resolve_members(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         dim = dims[spec.name].select(
             spec.id_col, *spec.natural_key, *[text_key(c).alias(key_name(c)) for c in spec.natural_key]
         )
-        rows = join_small(rows, dim, keys)
+        rows = join_members(rows, dim, keys)
     return rows.select(
         "date_id", "full_date",
         "location_id", "state", "city", "location",
@@ -162,14 +183,6 @@ def fact_table(facts_wide: DataFrame) -> DataFrame:
     return facts_wide.select(*FACT_COLUMNS)
 
 
-def build_star(clean: DataFrame) -> tuple[Star, DataFrame]:
-    """All five dimensions and the fact table; also returns the resolved facts."""
-    dims = build_dimensions(clean)
-    facts_wide = build_fact(clean, dims)
-    star = Star(fact_orders=fact_table(facts_wide), **dims)
-    return star, facts_wide
-
-
 def denormalize(star: Star) -> DataFrame:
     """The fact table joined to all five dimensions, each key once.
 

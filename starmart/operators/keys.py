@@ -84,6 +84,44 @@ def add_surrogate_key(
     return keyed.select(key.cast("long").alias(id_col), *df.columns)
 
 
+# Keys that one task writes out for one group of equal rows.
+KEYS_PER_TASK = 100_000
+
+
+def number_repeated_rows(
+    df: DataFrame, id_col: str, order_by: Sequence[str | Column], start: int = 1, offset: DataFrame | None = None
+) -> DataFrame:
+    """Like ``add_surrogate_key``, for rows that may stand there very often.
+
+    Equal rows are counted first, which combines them before any shuffle, and only one of
+    each is sorted. Sums of the counts give every group its first key. The rows are then
+    written out from the counts, large groups in blocks by different tasks.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = add_surrogate_key(groups, "_place", order_by)
+    # Places are dense, so blocks of them hold equally many groups.
+    ranged = numbered.withColumn("_range", F.floor(F.col("_place") / KEYS_PER_TASK))
+    sizes = ranged.groupBy("_range").agg(F.sum("_n").alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.col("_before") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + F.lit(start)
+    keyed = ranged.join(F.broadcast(starts), "_range")
+    if offset is not None:
+        keyed = keyed.crossJoin(F.broadcast(offset.select(F.col(offset.columns[0]).alias("_offset"))))
+        first = first + F.col("_offset")
+    firsts = materialize(keyed.select(first.cast("long").alias("_first"), "_n", *df.columns))
+    few = firsts.where(F.col("_n") <= KEYS_PER_TASK)
+    blocks = firsts.where(F.col("_n") > KEYS_PER_TASK).select(
+        F.explode(F.sequence("_first", F.col("_first") + F.col("_n") - 1, F.lit(KEYS_PER_TASK))).alias("_from"),
+        (F.col("_first") + F.col("_n")).alias("_end"), *df.columns)
+    # A block is one short row until it is written out, so the number of tasks must not follow from its size.
+    dealt = blocks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_from").select(
+        F.col("_from").alias("_first"), F.least(F.lit(KEYS_PER_TASK), F.col("_end") - F.col("_from")).alias("_n"), *df.columns)
+    keys = F.explode(F.sequence("_first", F.col("_first") + F.col("_n") - 1))
+    return few.unionByName(dealt).select(keys.alias(id_col), *df.columns)
+
+
 def add_stored_position(df_with_metadata: DataFrame, id_col: str = "id") -> DataFrame:
     """Number rows 1..N in stored order: by file path, then row index within the file.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions import key_name, text_key
 from starmart.model import DIM_DATE, DIMENSIONS, DimensionSpec, Star
 from starmart.operators.dimensions import FACT_NATURAL_COLUMNS, date_attributes
+from starmart.operators.joins import join_members
 from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
 from starmart.session import run_concurrently
@@ -110,9 +111,10 @@ def append_batch(
         return keep(new_members(_batch_values(facts, spec), star.dimension(spec), spec))
 
     added = run_concurrently({spec.name: (lambda spec=spec: fresh_members(spec)) for spec in DIMENSIONS})
-    members: dict[str, DataFrame] = {}
-    for spec in DIMENSIONS:
-        members[spec.name] = existing_members(star.dimension(spec).unionByName(added[spec.name]), spec)
+    members = run_concurrently({
+        spec.name: (lambda spec=spec: materialize(existing_members(star.dimension(spec).unionByName(added[spec.name]), spec)))
+        for spec in DIMENSIONS
+    })
     rows = facts.select(
         F.col("order_date").alias("full_date"), "state", "city", "location", "restaurant_name",
         "category", "dish_name", "price_inr", F.col("rating").cast(FACT_RATING_TYPE).alias("rating"),
@@ -123,7 +125,7 @@ def append_batch(
         keyed = rows.select(
             "*", *[(text_key(c) if spec.text else F.col(c)).alias(key_name(c)) for c in spec.natural_key]
         ).drop(*spec.natural_key)
-        rows = keyed.join(m, _keys(spec)).drop(*_keys(spec))
+        rows = join_members(keyed, m, _keys(spec)).drop(*_keys(spec))
     order = [c for c in FACT_COLUMNS if c != "order_id"]
     floor = order_id_floor if order_id_floor is not None else max_id(star.fact_orders, "order_id")
     new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=floor))

@@ -105,9 +105,18 @@ NULL_PROFILE_COLUMNS = [
 ]
 
 
-def null_profile(df: DataFrame, columns: Sequence[tuple[str, str]] = NULL_PROFILE_COLUMNS) -> DataFrame:
-    """One row of NULL counts, computed in a single pass."""
-    return df.agg(*[F.count_if(F.col(c).isNull()).alias(name) for name, c in columns])
+def null_profile(
+    df: DataFrame, columns: Sequence[tuple[str, str]] = NULL_PROFILE_COLUMNS, weight: str | None = None
+) -> DataFrame:
+    """One row of NULL counts, computed in a single pass.
+
+    ``weight`` names a column that says how many rows each row stands for.
+    """
+    def nulls(c: str) -> Column:
+        missing = F.col(c).isNull()
+        return F.count_if(missing) if weight is None else F.coalesce(F.sum(F.when(missing, F.col(weight))), F.lit(0)).cast("long")
+
+    return df.agg(*[nulls(c).alias(name) for name, c in columns])
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -174,7 +183,9 @@ def surplus_duplicates(
     blocks = find_duplicates(df, columns, text_columns).select(
         *columns, "cnt", F.explode(F.sequence(F.lit(2), F.col("cnt").cast("int"), F.lit(_COPIES_PER_TASK))).alias("_from"))
     last = F.least(F.col("cnt").cast("int"), F.col("_from") + (_COPIES_PER_TASK - 1))
-    return blocks.repartition(*columns, "_from").select(*columns, F.explode(F.sequence("_from", last)).alias("cnt"))
+    # A block is one short row until it is written out, so the number of tasks must not follow from its size.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, *columns, "_from").select(*columns, F.explode(F.sequence("_from", last)).alias("cnt"))
 
 
 def dedup_keep_first(

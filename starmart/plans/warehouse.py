@@ -1,7 +1,7 @@
 """Jobs that write tables: cleaning, building and refreshing the warehouse.
 
-Each job writes to a folder given by the caller and replaces earlier outputs,
-so running it twice on the same input writes the same tables. Dimensions are
+Each job writes to a folder given by the caller, a new one for each run, and running
+it twice on the same input writes the same tables. Dimensions are
 written before the facts that point at them, and the fact join reads the
 stored dimensions, whose row counts decide whether they are broadcast.
 """
@@ -11,23 +11,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_TABLE, STAR_TABLES, Star
+from starmart.model import DIMENSIONS, FACT_TABLE, STAR_TABLES, Star
+from starmart.functions import key_name, text_key
 from starmart.operators import dimensions as dims_ops
+from starmart.operators.keys import materialize
 from starmart.operators.quality import (
+    conform_schema,
     convert_date_column,
     dedup_distinct,
     equal_row_groups,
     find_blank_rows,
     null_profile,
+    row_counts,
 )
-from starmart.schemas import BUSINESS_COLUMNS, CLEAN
+from starmart.schemas import BUSINESS_COLUMNS, CLEAN, TEXT_COLUMNS
 from starmart.sources.feed import loaded_rows, parse_lines, rejected_lines
 from starmart.session import run_concurrently
-from starmart.sources.tables import conform_to, read_star, table_path
+from starmart.sources.tables import read_star, table_path, write_table
 
 
 def _writer(df: DataFrame, path: str) -> Callable[[], None]:
@@ -42,31 +45,27 @@ class CleanResult:
     duplicates: DataFrame
 
 
+CLEAN_TABLES = ("clean", "null_profile", "blank_rows", "duplicate_groups")
+
+
 def clean_staging(staging_text: DataFrame, folder: str) -> CleanResult:
-    """Convert dates, report NULLs, blanks and duplicates, and write the clean table.
+    """Convert dates, remove repeated rows and report NULLs, blanks and duplicates.
 
-    Writes ``null_profile``, ``blank_rows``, ``duplicate_groups`` and ``clean`` in
-    ``folder``, replacing earlier ones, and returns them read back. The groups of
-    equal rows are computed once and feed both the duplicate report and the
-    clean table.
+    Writes the tables ``clean``, ``null_profile``, ``blank_rows`` and ``duplicate_groups`` in
+    ``folder`` and returns them read back. The staging rows are read once and nothing is
+    cached: ``clean`` keeps in ``cnt`` how many staging rows each of its rows stands for,
+    from which the reports follow. Equal rows agree in their NULLs and blanks.
     """
-    spark = staging_text.sparkSession
-    converted = convert_date_column(staging_text.select(*BUSINESS_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = equal_row_groups(converted).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        groups.count()
-        outputs = {
-            "null_profile": null_profile(converted),
-            "blank_rows": find_blank_rows(converted),
-            "duplicate_groups": groups.filter(F.col("cnt") > 1),
-            "clean": groups.select(*BUSINESS_COLUMNS),
-        }
-        run_concurrently({name: _writer(df, table_path(folder, name)) for name, df in outputs.items()})
-    finally:
-        groups.unpersist()
-        converted.unpersist()
-    back = {name: spark.read.parquet(table_path(folder, name)) for name in outputs}
-    return CleanResult(back["clean"], back["null_profile"], back["blank_rows"], back["duplicate_groups"])
+    converted = convert_date_column(staging_text.select(*BUSINESS_COLUMNS))
+    stored = write_table(equal_row_groups(converted), table_path(folder, "clean"))
+    reports = {
+        "null_profile": null_profile(stored, weight="cnt"),
+        "blank_rows": find_blank_rows(stored),
+        "duplicate_groups": stored.filter(F.col("cnt") > 1),
+    }
+    back = run_concurrently({
+        name: (lambda df=df, name=name: write_table(df, table_path(folder, name))) for name, df in reports.items()})
+    return CleanResult(stored.select(*BUSINESS_COLUMNS), back["null_profile"], back["blank_rows"], back["duplicate_groups"])
 
 
 def build_star(clean: DataFrame, folder: str) -> tuple[Star, DataFrame]:
@@ -76,12 +75,12 @@ def build_star(clean: DataFrame, folder: str) -> tuple[Star, DataFrame]:
     measures), which hold the same keys as the stored fact table.
     """
     spark = clean.sparkSession
-    # Each dimension build is a few small jobs; build them side by side.
-    builders = {
-        name: (lambda name=name, build=build: _writer(build(clean), table_path(folder, name))())
-        for name, build in dims_ops.DIMENSION_BUILDERS.items()
-    }
-    run_concurrently(builders)
+    members = materialize(dims_ops.all_members(clean))
+    # Each dimension is a few small jobs over its members; build them side by side.
+    run_concurrently({
+        spec.name: (lambda spec=spec: _writer(dims_ops.key_members(members, spec), table_path(folder, spec.name))())
+        for spec in DIMENSIONS
+    })
     stored = {name: spark.read.parquet(table_path(folder, name)) for name in STAR_TABLES if name != FACT_TABLE}
     facts_wide = dims_ops.build_fact(clean, stored)
     dims_ops.fact_table(facts_wide).write.mode("overwrite").parquet(table_path(folder, FACT_TABLE))
@@ -94,21 +93,22 @@ class FeedLoad:
     quarantine: DataFrame
 
 
+def parsed_folders(folder: str) -> dict[str, str]:
+    """Where ``ingest_feed`` puts the rows of each table: the two parts of one stored table."""
+    path = table_path(folder, "parsed_lines")
+    return {"staging": f"{path}/loaded=true", "quarantine": f"{path}/loaded=false"}
+
+
 def ingest_feed(lines: DataFrame, folder: str) -> FeedLoad:
-    """Parse feed lines; write ``staging`` (parsed rows) and ``quarantine`` (rejects)."""
-    spark = lines.sparkSession
-    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        run_concurrently({
-            "staging": _writer(loaded_rows(parsed), table_path(folder, "staging")),
-            "quarantine": _writer(rejected_lines(parsed), table_path(folder, "quarantine")),
-        })
-    finally:
-        parsed.unpersist()
-    return FeedLoad(
-        spark.read.parquet(table_path(folder, "staging")),
-        spark.read.parquet(table_path(folder, "quarantine")),
-    )
+    """Parse feed lines and store them once, loaded rows apart from rejected lines."""
+    parsed = parse_lines(lines)
+    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))  # only rejected lines are needed as text
+    parsed.withColumn("loaded", F.col("reason").isNull()).write.partitionBy("loaded").parquet(table_path(folder, "parsed_lines"))
+    parts, spark = parsed_folders(folder), lines.sparkSession
+    for part in parts.values():
+        # A file without rows, so that a part without any can be read too.
+        spark.createDataFrame([], parsed.schema).coalesce(1).write.mode("append").parquet(part)
+    return FeedLoad(loaded_rows(spark.read.parquet(parts["staging"])), rejected_lines(spark.read.parquet(parts["quarantine"])))
 
 
 @dataclass
@@ -120,20 +120,8 @@ class Refresh:
 
     def row_counts(self) -> DataFrame:
         """``table_name, row_count`` of every written table."""
-        tables = {
-            "staging": self.load.staging,
-            "quarantine": self.load.quarantine,
-            "clean": self.clean.clean,
-            **self.star.tables(),
-        }
-        parts = [
-            df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-            for n, df in tables.items()
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return row_counts({"staging": self.load.staging, "quarantine": self.load.quarantine, "clean": self.clean.clean,
+                           **self.star.tables()})
 
 
 def refresh_warehouse(lines: DataFrame, folder: str) -> Refresh:
@@ -144,20 +132,12 @@ def refresh_warehouse(lines: DataFrame, folder: str) -> Refresh:
     return Refresh(load, cleaned, star, facts_wide)
 
 
-def merge_into_clean(new_rows: DataFrame, clean_path: str) -> DataFrame:
-    """Append to the clean table at ``clean_path`` the groups of ``new_rows`` it lacks.
+def missing_rows(new_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """One row for each group of equal ``new_rows`` that the clean table lacks.
 
     ``new_rows`` has the ten columns with a real date. Equal rows follow the
-    de-duplication rule (NULL equals NULL). Merging the same rows again adds
-    nothing. Returns the clean table read back.
+    de-duplication rule (NULL equals NULL), so merging the same rows again adds nothing.
     """
-    from starmart.functions import key_name, text_key
-    from starmart.operators.keys import materialize
-    from starmart.schemas import TEXT_COLUMNS
-
-    spark = new_rows.sparkSession
-    existing = spark.read.parquet(clean_path)
-
     def keyed(df: DataFrame) -> DataFrame:
         return df.select(
             *BUSINESS_COLUMNS,
@@ -165,9 +145,14 @@ def merge_into_clean(new_rows: DataFrame, clean_path: str) -> DataFrame:
               for c in BUSINESS_COLUMNS],
         )
 
-    incoming = keyed(dedup_distinct(conform_to(new_rows, CLEAN)))
-    present = keyed(existing).select(*[F.col(key_name(c)).alias(f"_e{key_name(c)}") for c in BUSINESS_COLUMNS])
+    incoming = keyed(dedup_distinct(conform_schema(new_rows, CLEAN)))
+    present = keyed(clean).select(*[F.col(key_name(c)).alias(f"_e{key_name(c)}") for c in BUSINESS_COLUMNS])
     cond = [F.col(key_name(c)).eqNullSafe(F.col(f"_e{key_name(c)}")) for c in BUSINESS_COLUMNS]
-    fresh = materialize(incoming.join(present, cond, "left_anti").select(*BUSINESS_COLUMNS))
-    fresh.write.mode("append").parquet(clean_path)
+    return incoming.join(present, cond, "left_anti").select(*BUSINESS_COLUMNS)
+
+
+def merge_into_clean(new_rows: DataFrame, clean_path: str) -> DataFrame:
+    """Append ``missing_rows`` to the clean table at ``clean_path`` and return it read back."""
+    spark = new_rows.sparkSession
+    materialize(missing_rows(new_rows, spark.read.parquet(clean_path))).write.mode("append").parquet(clean_path)
     return spark.read.parquet(clean_path)

@@ -1,4 +1,4 @@
-"""Reading and writing Parquet tables, and storing a whole star.
+"""Reading and writing Parquet tables.
 
 Tables are folders of Parquet files. Writes either replace a table or append to
 it; appended surrogate keys continue after the largest existing key.
@@ -10,12 +10,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starmart.model import STAR_TABLES, Star
-from starmart.operators.keys import add_surrogate_key, materialize
-from starmart.session import run_concurrently
-
+from starmart.operators.keys import materialize, number_repeated_rows
+from starmart.operators.quality import conform_schema
 
 INPUT_PARTITIONS_CONF = "starmart.input.partitions"
 
@@ -79,49 +77,21 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return write_table(materialize(df), path)
 
 
-def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Columns of ``schema`` in its order and types; missing columns are NULL."""
-    present = set(df.columns)
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+def rows_to_append(df: DataFrame, existing: DataFrame, id_col: str | None = None) -> DataFrame:
+    """``df`` in the schema of ``existing``, with keys in ``id_col`` that continue after its largest one.
 
+    Keys follow the order of the other columns.
+    """
+    if id_col is None:
+        return conform_schema(df, existing.schema)
+    order = [c for c in existing.columns if c != id_col]
+    largest = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
+    sort = [F.col(c).asc_nulls_first() for c in order]
+    return conform_schema(number_repeated_rows(df.select(*order), id_col, sort, offset=largest), existing.schema)
 
-def append_table(df: DataFrame, path: str, id_col: str | None = None) -> DataFrame:
-    """Append rows to the table at ``path``, casting to its schema.
 
-    With ``id_col``, the appended rows get keys continuing after the largest
-    existing key, in the order of the other columns. Appending twice adds the
-    rows twice.
-    """
+def append_table(df: DataFrame, path: str, id_col: str | None = None) -> DataFrame:
+    """Append rows to the table at ``path`` as ``rows_to_append`` makes them; doing so twice adds them twice."""
     spark = df.sparkSession
-    existing = spark.read.parquet(path)
-    rows = conform_to(df, existing.schema) if id_col is None else df
-    if id_col is not None:
-        order = [c for c in existing.columns if c != id_col]
-        start = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("_max"))
-        keyed = add_surrogate_key(rows.select(*order), id_col, order, offset=start)
-        rows = conform_to(keyed, existing.schema)
-    rows.write.mode("append").parquet(path)
+    rows_to_append(df, spark.read.parquet(path), id_col).write.mode("append").parquet(path)
     return spark.read.parquet(path)
-
-
-def publish_star(star: Star, folder: str, prefix: str = "") -> Star:
-    """Store all six tables in ``folder``, dimensions before facts, and read them back.
-
-    Each table is replaced, so running it again on the same star writes the same
-    tables.
-    """
-    spark = star.fact_orders.sparkSession
-    tables = star.tables()
-    facts = tables.pop("fact_orders")
-
-    def writer(df: DataFrame, name: str):
-        return lambda: df.write.mode("overwrite").parquet(table_path(folder, prefix + name))
-
-    run_concurrently({name: writer(df, name) for name, df in tables.items()})
-    writer(facts, "fact_orders")()
-    return read_star(spark, folder, prefix)
