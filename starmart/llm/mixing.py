@@ -36,12 +36,13 @@ def _targets(sources: DataFrame, epochs: int) -> DataFrame:
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), epochs: int = 3, seed: int = 0,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    order_col: str | None = None,
 ) -> DataFrame:
     """Return ``(<id_col>, size, source_size, target, taken, copies)``, one row per row of ``docs``.
 
     Sizes count words. Sources in code point order, null last, have the ``weights``
     in turn, repeated as needed. Each source's documents lie in an order fixed by a
-    hash of id and ``seed``. The mix takes whole passes over that order and then its
+    hash of ``order_col``, which is the id if not set, and ``seed``. The mix takes whole passes over that order and then its
     beginning, up to exactly the source's target in whole words: ``taken`` words of
     a document, so that only the one at the cut may be taken in part. ``copies`` is
     how often the document occurs, a part counting as one. Texts without words, and
@@ -50,7 +51,7 @@ def mix_sources(
     sized = materialize(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.col(id_col), F.lit(seed)).alias("key")))
+        F.xxhash64(F.col(order_col or id_col), F.lit(seed)).alias("key")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = add_surrogate_key(sources, "place", [F.col("source").isNull(), "source"], start=0)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("place") % len(weights) + 1).cast("int"))

@@ -152,6 +152,7 @@ def test_trusted_like_texts_score_lower(spark):
 
 def test_losses_come_from_exact_counts(spark, monkeypatch):
     monkeypatch.setattr(lm_scores, "GROUP_BYTES", 2000)
+    monkeypatch.setattr(lm_scores, "RANGE_BYTES", 30)
     texts = [_prose(i, 50, 400) for i in range(40)]
     models = []
     for seen in (texts[:9], texts):
