@@ -9,7 +9,7 @@ executor repeats a part of one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.contamination import find_test_items
@@ -24,40 +24,63 @@ from starmart.session import new_run_dir
 from starmart.sources.tables import read_table, write_table
 
 
+# Names a stored row within a stage, as ids may be null or repeated.
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, which stays the same as long as the stored table does."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_small(docs, materialize(dropped.select("doc_id")), "doc_id", "left_anti")
+    return join_small(docs, materialize(dropped.select(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, judge_quality(docs, trusted_documents(spark, data_dir)).where("not kept"))
+    """Documents that pass the quality rules.
+
+    Rows with a null or repeated id are judged by their own text, as all others.
+    """
+    docs = _numbered(docs)
+    trusted = join_small(docs.select(ROW, "doc_id"), materialize(trusted_documents(spark, data_dir)), "doc_id", "left_semi")
+    return _without(docs, judge_quality(docs, trusted.select(ROW), id_col=ROW).where("not kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    return _without(docs, jaccard_components(docs).where("component_id <> doc_id"))
+    """Of each group of near duplicates, the document that is stored first.
+
+    A document loaded twice stays once. Rows with the same id but different texts all stay,
+    and so do texts without words.
+    """
+    docs = _numbered(docs)
+    return _without(docs, jaccard_components(docs, id_col=ROW).where(F.col("component_id") != F.col(ROW)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share less than a twentieth of their words with test items."""
-    return _without(docs, find_test_items(docs, read_table(spark, data_dir, "benchmark")).where(is_contaminated()))
+    """Documents that share less than a twentieth of their words with test items.
+
+    Rows with a null or repeated id are judged by their own text, as all others.
+    """
+    docs = _numbered(docs)
+    return _without(docs, find_test_items(docs, read_table(spark, data_dir, "benchmark"), id_col=ROW).where(is_contaminated()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, in whole."""
-    copies = materialize(mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
-    mixed = join_small(docs, copies, "doc_id")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    """Each document as often as the mix of sources takes it, in whole.
+
+    Rows with a null or repeated id are taken one by one, as all others.
+    """
+    columns, docs = docs.columns, _numbered(docs)
+    copies = materialize(mix_sources(docs, id_col=ROW, order_col="doc_id").where("copies > 0").select(ROW, "copies"))
+    return join_small(docs, copies, ROW).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the shard and slot of each; a repeated document has one for each copy."""
-    places = materialize(
-        assign_shards(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    numbered = docs.withColumn("copy", copy)
-    return join_small(numbered, places, "doc_id").select(*docs.columns, F.get("places", F.col("copy") - 1).alias("place")).select(
-        *docs.columns, "place.shard", "place.slot")
+    """Documents with the shard and slot of each row; a repeated document has one for each copy."""
+    columns, docs = docs.columns, _numbered(docs)
+    places = materialize(assign_shards(docs, id_col=ROW).select(ROW, "shard", "slot"))
+    return join_small(docs, places, ROW).select(*columns, "shard", "slot")
 
 
 STAGES = [
