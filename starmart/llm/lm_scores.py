@@ -8,7 +8,8 @@ Every word and every pair of neighbouring words is counted exactly. Texts are de
 to groups of a bounded size. Each group sends its distinct words and pairs with their
 counts to the ranges of keys that they belong to, where they are added up, and gets
 the totals back. So no task holds a whole model, and a very common word reaches its
-range only once from each group.
+range only once from each group. A group sends nothing to ranges of which it has no key,
+so it never sends more rows than it has different words and pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ from starmart.llm.words import Words, hash_words, mix, text_slices
 from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 
-# Bytes of text in a group, on average. There are as many ranges of keys as groups.
-GROUP_BYTES = 1 << 24
+# Bytes of text in a group, on average, and of the text whose keys make up a range. Both bound a task's memory.
+GROUP_BYTES = 1 << 22
+RANGE_BYTES = 1 << 23
 # A pair's frequency counts fully once its first word was seen far more often than this.
 _PRIOR = 50.0
 
@@ -50,7 +52,7 @@ def _losses(word: np.ndarray, pair: np.ndarray, first: np.ndarray, model: tuple)
     counts, total, vocabulary = model
     alone = (counts[word] + 1.0) / (total + vocabulary)
     context = np.concatenate([[0.0], counts[word[:-1]]]) if len(word) else np.empty(0)
-    seen = counts[pair]
+    seen = counts[pair].astype(np.float64)
     context[first] = seen[first] = 0.0
     return -np.log((seen + _PRIOR * alone) / (context + _PRIOR))
 
@@ -65,12 +67,13 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     """
     ids = materialize(trusted.select(F.col(id_col).alias("id")).dropna().distinct().withColumn("trusted", F.lit(True)))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    groups = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups, ranges = 1 + size // GROUP_BYTES, 1 + size // RANGE_BYTES
     texts = join_small(rows, ids, "id", "left").select(
         F.pmod(F.xxhash64("id", "text"), F.lit(groups)).alias("group"), "id", "text", "trusted")
 
     def count(table):
-        """The group's counts, a row for each range of keys."""
+        """The group's counts, a row for each range that it has keys of."""
         keys, trusted_keys = [], []
         for part in text_slices(table.to_batches()):
             words = hash_words(part.column("text"))
@@ -82,39 +85,40 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         trusted_keys, n_found = np.unique(np.concatenate(trusted_keys), return_counts=True)
         n_trusted = np.zeros(len(keys), np.int64)
         n_trusted[np.searchsorted(keys, trusted_keys)] = n_found
-        starts = np.searchsorted(keys, np.array([(i << 64) // groups for i in range(1, groups)], np.uint64))
-        columns = [[_pack(x) for x in np.split(column, starts)] for column in (keys, n, n_trusted)]
-        return pa.table([pa.array([table["group"][0].as_py()] * groups, pa.int64()), pa.array(range(groups), pa.int64()),
+        starts = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
+        held = np.flatnonzero(np.diff(starts, prepend=0, append=len(keys)))
+        columns = [[_pack(x) for x in np.split(column, starts) if len(x)] for column in (keys, n, n_trusted)]
+        return pa.table([pa.array([table["group"][0].as_py()] * len(held), pa.int64()), pa.array(held, pa.int64()),
                          *(pa.array(c, pa.binary()) for c in columns)], ["group", "range", "keys", "n", "n_trusted"])
 
     def add_up(table):
-        """For each group, the totals of its keys in this range, and of all words in it."""
+        """For each group, the totals of its keys in this range; the first row also has those of all words in it."""
+        of_range = lambda total: pa.array([total] + [0] * (len(table) - 1), pa.int64())
         sent = table["keys"].to_pylist()
         keys, place = np.unique(_unpack(sent), return_inverse=True)
         ends = np.cumsum([len(s) // 8 for s in sent])[:-1]
         is_word = keys & np.uint64(1) == 0
         columns = {"group": table["group"], "range": table["range"],
-                   "vocabulary": pa.array([int(is_word.sum())] * len(sent), pa.int64())}
+                   "vocabulary": of_range(int(is_word.sum()))}
         for name in ("n", "n_trusted"):
             totals = np.bincount(place, _unpack(table[name].to_pylist()), len(keys))
             columns[name] = pa.array([_pack(x) for x in np.split(totals[place], ends)], pa.binary())
-            columns[f"{name}_words"] = pa.array([int(totals[is_word].sum())] * len(sent), pa.int64())
+            columns[f"{name}_words"] = of_range(int(totals[is_word].sum()))
         return pa.table(columns)
 
     def score(table, totals):
         totals = totals.sort_by("range")
-        vocabulary = sum(totals["vocabulary"].to_pylist())
-        models = [(_unpack(totals[name].to_pylist()).astype(np.float64), sum(totals[f"{name}_words"].to_pylist()), vocabulary)
+        models = [(_unpack(totals[name].to_pylist()) if len(totals) else np.empty(0, np.uint64), model[f"{name}_words"], model["vocabulary"])
                   for name in ("n_trusted", "n")]
-        parts = [(part.column("id"), hash_words(part.column("text"))) for part in text_slices(table.to_batches())]
-        keys = np.unique(np.concatenate([found for _, words in parts for found in _keys(words)]))
+        keys = np.unique(np.concatenate([found for part in text_slices(table.to_batches()) for found in _keys(hash_words(part.column("text")))]))
         scored = []
-        for ids, words in parts:
+        for part in text_slices(table.to_batches()):
+            ids, words = part.column("id"), hash_words(part.column("text"))
             n, (word, pair) = words.counts(), (np.searchsorted(keys, found) for found in _keys(words))
             first = words.first[:-1][n > 0]
             means = []
-            for model in models:
-                sums = np.add.reduceat(_losses(word, pair, first, model), first) if len(first) else np.empty(0)
+            for counted in models:
+                sums = np.add.reduceat(_losses(word, pair, first, counted), first) if len(first) else np.empty(0)
                 mean = np.full(len(n), np.nan)
                 mean[n > 0] = sums / n[n > 0]
                 means.append(mean)
@@ -124,9 +128,11 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         return pa.Table.from_batches(scored)
 
     counts = texts.groupBy("group").applyInArrow(count, "group long, range long, keys binary, n binary, n_trusted binary")
-    totals = counts.groupBy("range").applyInArrow(
-        add_up, "group long, range long, vocabulary long, n binary, n_words long, n_trusted binary, n_trusted_words long")
+    totals = materialize(counts.groupBy("range").applyInArrow(
+        add_up, "group long, range long, vocabulary long, n binary, n_words long, n_trusted binary, n_trusted_words long"))
+    sums = ("vocabulary", "n_words", "n_trusted_words")
+    model = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).first().asDict()
     kind = rows.schema["id"].dataType.simpleString()
-    scored = texts.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(
+    scored = texts.groupBy("group").cogroup(totals.drop(*sums).groupBy("group")).applyInArrow(
         score, f"id {kind}, n_words long, trusted_loss double, corpus_loss double, score double")
     return scored.withColumnRenamed("id", id_col)
