@@ -29,6 +29,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _LOOKAHEAD = 2
 # Encodings of pieces up to this length are remembered, so a common word is encoded once.
 _SHORT_PIECE = 64
+# Many different words begin with the same bytes, whose last tokens are remembered too.
+_STEM = 6
 
 
 class BytePairs:
@@ -42,12 +44,14 @@ class BytePairs:
         # Every end of a token, with the token's id if it is a whole one and -1 if not.
         self._endings = {token[i:]: -1 for token in self.ids for i in range(1, len(token))} | self.ids
         self._stay_apart = lru_cache(1 << 18)(self._merge_keeps)
+        self._edge = lru_cache(None)(self._edge_parts)
         self._short = lru_cache(1 << 17)(self._encode_piece)
+        self._stem = lru_cache(1 << 17)(self.last_tokens)
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """Join the neighbours with the lowest id, the first ones on a tie, until none can be joined."""
+    def merge(self, data: bytes, until: int = 1) -> list[bytes]:
+        """Join the neighbours with the lowest id, the first ones on a tie, until ``until`` parts are left or none can be joined."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             joined = [self.ids.get(a + b, len(self.ids)) for a, b in zip(parts, parts[1:])]
             lowest = min(joined)
             if lowest == len(self.ids):
@@ -62,9 +66,24 @@ class BytePairs:
             raise ValueError("the vocabulary has ids with gaps or tokens that merging cannot make")
         return self
 
+    def _edge_parts(self, token: int, last: bool) -> list[tuple[bytes, int, int]]:
+        """Parts that stand at one edge of a token while it is merged: bytes, and the ids that make and end each."""
+        data, made = self.tokens[token], token
+        parts = [(data, made if len(data) > 1 else -1, len(self.ids))]
+        while len(data) > 1:
+            data = self.merge(data, 2)[last]
+            ended, made = made, self.ids[data]
+            parts.append((data, made if len(data) > 1 else -1, ended))
+        return parts
+
     def _merge_keeps(self, left: int, right: int) -> bool:
-        a, b = self.tokens[left], self.tokens[right]
-        return self.merge(a + b) == [a, b]
+        """Whether no part at the end of ``left`` joins one at the start of ``right`` before its own token does."""
+        for a, made_a, ended_a in self._edge(left, True):
+            for b, made_b, ended_b in self._edge(right, False):
+                joined = self.ids.get(a + b)
+                if joined is not None and (at := max(joined, made_a, made_b)) < ended_a and at <= ended_b:
+                    return False
+        return True
 
     def last_tokens(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of every prefix of ``piece``; ``known`` holds those of its first prefixes."""
@@ -88,7 +107,8 @@ class BytePairs:
         return found[::-1]
 
     def _encode_piece(self, piece: str) -> bytes:
-        tokens = self.read_tokens(self.last_tokens(piece.encode()))
+        data = piece.encode()
+        tokens = self.read_tokens(self.last_tokens(data, self._stem(data[:_STEM])))
         return struct.pack(f"<{len(tokens)}I", *tokens)
 
     def encode(self, text: str) -> bytes:
