@@ -47,6 +47,11 @@ def _unpack(packed: list[bytes]) -> np.ndarray:
     return np.concatenate([np.frombuffer(p, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel() for p in packed])
 
 
+def _unpack_keys(packed: list[bytes]) -> np.ndarray:
+    """The keys of all of ``packed``, each of which holds sorted keys as steps from one to the next."""
+    return np.concatenate([np.cumsum(_unpack([p]), dtype=np.uint64) for p in packed])
+
+
 def _losses(word: np.ndarray, pair: np.ndarray, first: np.ndarray, model: tuple) -> np.ndarray:
     """Negative log probability of every word after the one before it."""
     counts, total, vocabulary = model
@@ -87,15 +92,16 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         n_trusted[np.searchsorted(keys, trusted_keys)] = n_found
         starts = np.searchsorted(keys, np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64))
         held = np.flatnonzero(np.diff(starts, prepend=0, append=len(keys)))
-        columns = [[_pack(x) for x in np.split(column, starts) if len(x)] for column in (keys, n, n_trusted)]
+        columns = [[_pack(x) for x in np.split(column, starts) if len(x)] for column in (n, n_trusted)]
+        steps = [_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, starts) if len(x)]
         return pa.table([pa.array([table["group"][0].as_py()] * len(held), pa.int64()), pa.array(held, pa.int64()),
-                         *(pa.array(c, pa.binary()) for c in columns)], ["group", "range", "keys", "n", "n_trusted"])
+                         *(pa.array(c, pa.binary()) for c in (steps, *columns))], ["group", "range", "keys", "n", "n_trusted"])
 
     def add_up(table):
         """For each group, the totals of its keys in this range; the first row also has those of all words in it."""
         of_range = lambda total: pa.array([total] + [0] * (len(table) - 1), pa.int64())
         sent = table["keys"].to_pylist()
-        keys, place = np.unique(_unpack(sent), return_inverse=True)
+        keys, place = np.unique(_unpack_keys(sent), return_inverse=True)
         ends = np.cumsum([len(s) // 8 for s in sent])[:-1]
         is_word = keys & np.uint64(1) == 0
         columns = {"group": table["group"], "range": table["range"],
@@ -108,7 +114,9 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
 
     def score(table, totals):
         totals = totals.sort_by("range")
-        models = [(_unpack(totals[name].to_pylist()) if len(totals) else np.empty(0, np.uint64), model[f"{name}_words"], model["vocabulary"])
+        # A group without any word gets no totals and needs none.
+        of_model = lambda name: totals[name][0].as_py() if len(totals) else 0
+        models = [(_unpack(totals[name].to_pylist() or [b""]), of_model(f"{name}_words"), of_model("vocabulary"))
                   for name in ("n_trusted", "n")]
         keys = np.unique(np.concatenate([found for part in text_slices(table.to_batches()) for found in _keys(hash_words(part.column("text")))]))
         scored = []
@@ -128,11 +136,12 @@ def score_texts(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         return pa.Table.from_batches(scored)
 
     counts = texts.groupBy("group").applyInArrow(count, "group long, range long, keys binary, n binary, n_trusted binary")
-    totals = materialize(counts.groupBy("range").applyInArrow(
-        add_up, "group long, range long, vocabulary long, n binary, n_words long, n_trusted binary, n_trusted_words long"))
+    totals = counts.groupBy("range").applyInArrow(
+        add_up, "group long, range long, vocabulary long, n binary, n_words long, n_trusted binary, n_trusted_words long")
     sums = ("vocabulary", "n_words", "n_trusted_words")
-    model = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).first().asDict()
+    # One row. Within one query, Spark shuffles texts and counts once for both uses.
+    totals = totals.drop(*sums).crossJoin(F.broadcast(totals.agg(*[F.sum(c).alias(c) for c in sums])))
     kind = rows.schema["id"].dataType.simpleString()
-    scored = texts.groupBy("group").cogroup(totals.drop(*sums).groupBy("group")).applyInArrow(
+    scored = texts.groupBy("group").cogroup(totals.groupBy("group")).applyInArrow(
         score, f"id {kind}, n_words long, trusted_loss double, corpus_loss double, score double")
     return scored.withColumnRenamed("id", id_col)
