@@ -47,14 +47,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _without(docs, judge_quality(docs, trusted.select(ROW), id_col=ROW).where("not kept"))
 
 
+def _with_unique_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: the document's id, or a number above all ids where it is null or an earlier row has it."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(ROW).alias("_first"), F.count("*").alias("_n"))
+    firsts = materialize(repeated.where("_n > 1").select("doc_id", "_first"))
+    own = F.col("doc_id").isNotNull() & (F.coalesce("_first", ROW) == F.col(ROW))
+    return join_small(docs, firsts, "doc_id", "left").withColumn(
+        "_id", F.when(own, F.col("doc_id")).otherwise(F.lit(1 << 62) + F.col(ROW))).drop("_first")
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document that is stored first.
+    """Of each group of near duplicates, the document with the smallest id.
 
     A document loaded twice stays once. Rows with the same id but different texts all stay,
-    and so do texts without words.
+    and so do texts without words. Null ids count as larger than all others.
     """
-    docs = _numbered(docs)
-    return _without(docs, jaccard_components(docs, id_col=ROW).where(F.col("component_id") != F.col(ROW)))
+    columns, docs = docs.columns, _with_unique_ids(_numbered(docs))
+    dropped = materialize(jaccard_components(docs, id_col="_id").where("component_id <> _id").select("_id"))
+    return join_small(docs, dropped, "_id", "left_anti").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
