@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import Star
-from starmart.operators import audit, quality, reports
+from starmart.operators import audit, dashboards, quality, reports
 from starmart.schemas import CLEAN
 from starmart.sources.tables import read_star, read_table
 
@@ -125,6 +125,14 @@ def top_restaurants_per_category(spark: SparkSession, data_dir: str) -> DataFram
     return reports.top_restaurants_per_category(warehouse(spark, data_dir))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.sales_cube(warehouse(spark, data_dir))
+
+
+def restaurant_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.restaurant_retention(warehouse(spark, data_dir))
+
+
 def denormalize_star(spark: SparkSession, data_dir: str) -> DataFrame:
     from starmart.operators.dimensions import denormalize
 

@@ -242,3 +242,37 @@ UNION ALL SELECT 'duplicate_keys', table_name, key_name, duplicate_keys FROM u
 UNION ALL SELECT 'surplus_rows', table_name, key_name, surplus_rows FROM u
 """
 
+
+SALES_CUBE_SQL = f"""
+WITH t AS (
+  SELECT d.year, l.state, c.category, {key("l.state")} AS ks, {key("c.category")} AS kc,
+         {key("r.restaurant_name")} AS kr, f.price_inr, f.rating
+  FROM wh_fact_orders f JOIN wh_dim_date d USING (date_id) JOIN wh_dim_location l USING (location_id)
+  JOIN wh_dim_category c USING (category_id) JOIN wh_dim_restaurant r USING (restaurant_id)
+), g AS (
+  SELECT grouping(year) AS gy, grouping(ks) AS gs, grouping(kc) AS gc, year, min(state) AS state, min(category) AS category,
+         CAST(count(*) AS BIGINT) AS total_orders, CAST(sum(price_inr) AS DECIMAL(20,2)) AS revenue,
+         {hundredths(round_int(paise("sum(rating)"), "count(rating)"), "DECIMAL(4,2)")} AS avg_rating,
+         CAST(count(DISTINCT kr) AS BIGINT) AS restaurants
+  FROM t GROUP BY CUBE (year, ks, kc)
+)
+SELECT coalesce(nullif(concat_ws(',', CASE gy WHEN 0 THEN 'year' END, CASE gs WHEN 0 THEN 'state' END,
+         CASE gc WHEN 0 THEN 'category' END), ''), 'all') AS level,
+       year, CASE gs WHEN 0 THEN state END AS state, CASE gc WHEN 0 THEN category END AS category,
+       total_orders, revenue, avg_rating, restaurants
+FROM g
+"""
+
+RESTAURANT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT {key("restaurant_name")} AS k, date_trunc('month', full_date) AS m
+  FROM wh_fact_orders JOIN wh_dim_date USING (date_id) JOIN wh_dim_restaurant USING (restaurant_id)
+  WHERE full_date IS NOT NULL AND restaurant_name IS NOT NULL
+), c AS (SELECT k, min(m) AS cohort FROM a GROUP BY k),
+s AS (SELECT cohort, count(*) AS restaurants FROM c GROUP BY cohort),
+months AS (SELECT cohort, restaurants, unnest(generate_series(cohort, (SELECT max(m) FROM a), INTERVAL 1 MONTH)) AS m FROM s),
+n AS (SELECT cohort, m, count(*) AS active FROM a JOIN c USING (k) GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(datediff('month', cohort, m) AS INTEGER) AS months_since, restaurants,
+       coalesce(active, 0) AS active, {hundredths(round_int("10000 * coalesce(active, 0)", "restaurants"), "DECIMAL(5,2)")} AS active_pct
+FROM months LEFT JOIN n USING (cohort, m)
+"""

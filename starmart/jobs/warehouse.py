@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_DISH, DIM_RESTAURANT, FACT_TABLE, STAR_TABLES
+from starmart.model import DIM_DATE, DIM_DISH, DIM_RESTAURANT, FACT_TABLE, STAR_TABLES
 from starmart.operators import dimensions as dims_ops
 from starmart.operators import deliveries, maintenance, reports
 from starmart.operators.audit import orphan_facts
 from starmart.operators.joins import join_small
 from starmart.operators.keys import materialize
 from starmart.operators.quality import convert_date_column, dedup_distinct
+from starmart.operators.tracing import trace_lines
 from starmart.plans import warehouse as plans
 from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir, run_concurrently
@@ -114,6 +115,11 @@ def reconcile_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.reconcile_counts(_feed_files(spark, data_dir), parsed)
 
 
+def trace_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered line became an order, and if not, why."""
+    return trace_lines(feed.parse_lines(_feed_lines(spark, data_dir)), _feed_files(spark, data_dir))
+
+
 def _refresh(spark: SparkSession, data_dir: str) -> plans.Refresh:
     """Load, clean and build everything and publish all tables at once."""
     folder = new_run_dir(spark, "refresh_warehouse")
@@ -240,6 +246,15 @@ def append_batch_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_facts
 
 
+def append_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new batch to the warehouse, then report each month and what the batch added to it."""
+    new_facts = append_batch_to_star(spark, data_dir)
+    stored = {name: read_published(spark, "append_batch_to_star", name) for name in (FACT_TABLE, DIM_DATE.name)}
+    report = reports.monthly_additions(stored[FACT_TABLE], new_facts, stored[DIM_DATE.name])
+    publish_rows(spark, "append_and_report", {"monthly_orders": report}, replace=True)
+    return read_published(spark, "append_and_report", "monthly_orders")
+
+
 def repair_double_loaded_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair restaurant and dish double loads; write repaired dimensions and facts."""
     output = "repair_double_loaded_members"

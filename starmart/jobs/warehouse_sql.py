@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from starmart.jobs.sql_support import key
 from starmart.jobs.reports_sql import CONFORM_SCHEMA_SQL
-from starmart.jobs.staging_sql import ADD_SURROGATE_KEY_SQL, CLEAN_STAGING_SQL, CONVERT_ORDER_DATE_SQL, TEN, groups, parsed_date
+from starmart.jobs.staging_sql import ADD_SURROGATE_KEY_SQL, CLEAN_STAGING_SQL, CONVERT_ORDER_DATE_SQL, TEN, TEXT, groups, parsed_date
 
 _CLEAN = f"({CLEAN_STAGING_SQL})"
 
@@ -175,6 +175,37 @@ SELECT ff.file_name, ff.declared_rows, CAST(coalesce(c.data_lines, 0) AS BIGINT)
 FROM feed_files ff LEFT JOIN c ON ff.file_name = c.file_name
 """
 
+# Columns that every fact has a value in.
+_NEEDED = "order_date, state, city, location, restaurant_name, category, dish_name".split(", ")
+
+# Every complete clean row becomes a new fact, so the batch's part can be counted without the members.
+APPEND_AND_REPORT_SQL = f"""
+WITH orders AS (
+  SELECT full_date, price_inr, FALSE AS added FROM wh_fact_orders JOIN wh_dim_date USING (date_id) WHERE full_date IS NOT NULL
+  UNION ALL SELECT order_date, price_inr, TRUE FROM {_CLEAN} WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _NEEDED)}
+)
+SELECT CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month, count(*) AS total_orders,
+       CAST(sum(price_inr) AS DECIMAL(20,2)) AS revenue, count_if(added) AS added_orders,
+       CAST(sum(price_inr) FILTER (added) AS DECIMAL(20,2)) AS added_revenue
+FROM orders GROUP BY 1, 2
+"""
+
+# What equal rows have in common; every column is converted first.
+_EQUAL = ", ".join(key(c) if c in TEXT else c for c in TEN.split(", "))
+TRACE_FEED_LINES_SQL = f"""{PARSED_FEED},
+typed AS (SELECT file_name, line_no, {_TYPED} FROM p WHERE reason IS NULL),
+dated AS (SELECT * REPLACE ({parsed_date()} AS order_date) FROM typed),
+ranked AS (
+  SELECT d.file_name, d.line_no, {" AND ".join(f"d.{c} IS NOT NULL" for c in _NEEDED)} AS complete,
+         first_value(d.file_name) OVER w AS kept_file, first_value(d.line_no) OVER w AS kept_line_no
+  FROM dated d LEFT JOIN feed_files USING (file_name)
+  WINDOW w AS (PARTITION BY {_EQUAL} ORDER BY arrived_at NULLS LAST, d.file_name, d.line_no)
+)
+SELECT file_name, line_no, CASE WHEN file_name <> kept_file OR line_no <> kept_line_no THEN 'repeated'
+         WHEN complete THEN 'loaded' ELSE 'incomplete' END AS outcome, kept_file, kept_line_no FROM ranked
+UNION ALL SELECT file_name, line_no, 'rejected', NULL, NULL FROM p WHERE reason IS NOT NULL
+"""
+
 _FEED_ROWS = f"({PARSED_FEED} SELECT {_TYPED} FROM p WHERE reason IS NULL)"
 _FEED_CONVERTED = (
     f"SELECT state, city, {parsed_date()} AS order_date, restaurant_name, location, category, dish_name, "

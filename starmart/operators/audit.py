@@ -6,7 +6,10 @@ them), aggregates by key with map-side combining and reports a handful of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import text_key
@@ -15,26 +18,41 @@ from starmart.operators.joins import join_small
 from starmart.operators.quality import row_counts
 
 
-def orphan_rows(facts: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """One row: fact rows whose non-NULL ``key`` matches no dimension id (0 if none).
+def fact_key_figures(star: Star, keys: Sequence[str]) -> DataFrame:
+    """One row per fact column in ``keys``, all from one pass over the facts.
 
-    Facts are first counted per key value, so the anti-join sees one row per
-    distinct key rather than one per fact.
+    ``key_name``; ``row_count`` of the facts; ``orphan_rows`` whose non-NULL value its dimension lacks
+    (0 for a column that refers to none); ``duplicate_keys`` held by several rows (NULL equals NULL) and their ``surplus_rows``.
+    An empty fact table gives zeros. Facts are counted per column and value within
+    each task, so a very common value is one row in the shuffle.
     """
-    per_key = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    missing = per_key.join(dim.select(key), key, "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("orphan_rows")).select(
-        F.lit(key).alias("foreign_key"), "orphan_rows"
-    )
+    pairs = ", ".join(f"'{k}', CAST({k} AS BIGINT)" for k in keys)
+    values = star.fact_orders.select(F.expr(f"stack({len(keys)}, {pairs}) AS (key_name, _value)"))
+    counts = values.groupBy("key_name", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    ids = [
+        star.dimension(spec).select(F.lit(spec.id_col).alias("key_name"), F.col(spec.id_col).cast("long").alias("_value"))
+        for spec in DIMENSIONS
+    ]
+    known = reduce(DataFrame.unionByName, ids).distinct().withColumn("_known", F.lit(True))
+    counts = counts.join(known, ["key_name", "_value"], "left")
+    is_reference = F.col("key_name").isin([spec.id_col for spec in DIMENSIONS])
+    orphan, repeated = is_reference & F.col("_value").isNotNull() & F.col("_known").isNull(), F.col("_n") > 1
+    figures = {
+        "row_count": F.col("_n"), "orphan_rows": F.when(orphan, F.col("_n")),
+        "duplicate_keys": F.when(repeated, 1), "surplus_rows": F.when(repeated, F.col("_n") - 1),
+    }
+
+    def total(key: str, figure: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("key_name") == key, figure)), F.lit(0)).cast("long")
+
+    per_key = [F.struct(F.lit(k).alias("key_name"), *[total(k, f).alias(n) for n, f in figures.items()]) for k in keys]
+    return counts.agg(F.array(*per_key).alias("_keys")).select(F.inline("_keys"))
 
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """``foreign_key, orphan_rows`` for the five fact keys."""
-    parts = [orphan_rows(star.fact_orders, star.dimension(spec), spec.id_col) for spec in DIMENSIONS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    figures = fact_key_figures(star, [spec.id_col for spec in DIMENSIONS])
+    return figures.select(F.col("key_name").alias("foreign_key"), "orphan_rows")
 
 
 def orphan_facts(star: Star) -> DataFrame:
@@ -62,12 +80,18 @@ def repeated_keys(df: DataFrame, columns: tuple[str, ...], text: bool) -> DataFr
     )
 
 
-def _unique_key_checks(star: Star, table_names: dict[str, str]):
+def _dimension_key_checks(star: Star, names: dict[str, str]) -> DataFrame:
+    parts = []
     for spec in DIMENSIONS:
         dim = star.dimension(spec)
-        yield table_names[spec.name], spec.id_col, dim, (spec.id_col,), False
-        yield table_names[spec.name], spec.key_name, dim, spec.natural_key, spec.text
-    yield table_names[FACT_TABLE], "order_id", star.fact_orders, ("order_id",), False
+        checks = [(spec.id_col, (spec.id_col,), False), (spec.key_name, spec.natural_key, spec.text)]
+        parts += [
+            repeated_keys(dim, columns, text).select(
+                F.lit(names[spec.name]).alias("table_name"), F.lit(key).alias("key_name"), "duplicate_keys", "surplus_rows"
+            )
+            for key, columns, text in checks
+        ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_unique_keys(star: Star, table_names: dict[str, str] | None = None) -> DataFrame:
@@ -76,16 +100,10 @@ def check_unique_keys(star: Star, table_names: dict[str, str] | None = None) ->
     ``table_names`` maps star table names to the names to report.
     """
     names = {n: n for n in star.tables()} | (table_names or {})
-    parts = [
-        repeated_keys(df, cols, text).select(
-            F.lit(table).alias("table_name"), F.lit(key).alias("key_name"), "duplicate_keys", "surplus_rows"
-        )
-        for table, key, df, cols, text in _unique_key_checks(star, names)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    orders = repeated_keys(star.fact_orders, ("order_id",), text=False).select(
+        F.lit(names[FACT_TABLE]).alias("table_name"), F.lit("order_id").alias("key_name"), "duplicate_keys", "surplus_rows"
+    )
+    return _dimension_key_checks(star, names).unionByName(orders)
 
 
 def star_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -94,22 +112,26 @@ def star_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def star_audit(star: Star, table_names: dict[str, str] | None = None) -> DataFrame:
-    """Row counts, orphan keys and repeated keys in one long report.
+    """Row counts, orphan keys and repeated keys in one long report; the facts are read once.
 
     Columns ``check, table_name, key_name, value``.
     """
     names = {n: n for n in star.tables()} | (table_names or {})
-    counts = row_counts({names[n]: df for n, df in star.tables().items()}).select(
-        F.lit("row_count").alias("check"), "table_name", F.lit(None).cast("string").alias("key_name"),
-        F.col("row_count").alias("value"),
+    facts = fact_key_figures(star, [*[spec.id_col for spec in DIMENSIONS], "order_id"]).select(
+        F.lit(names[FACT_TABLE]).alias("table_name"), "key_name",
+        F.expr("""explode(IF(key_name = 'order_id',
+            map('row_count', row_count, 'duplicate_keys', duplicate_keys, 'surplus_rows', surplus_rows),
+            map('orphan_rows', orphan_rows))) AS (check, value)"""),
     )
-    orphans = check_foreign_keys(star).select(
-        F.lit("orphan_rows").alias("check"), F.lit(names[FACT_TABLE]).alias("table_name"),
-        F.col("foreign_key").alias("key_name"), F.col("orphan_rows").alias("value"),
+    counts = row_counts({names[spec.name]: star.dimension(spec) for spec in DIMENSIONS}).select(
+        "table_name", F.lit(None).cast("string").alias("key_name"), F.lit("row_count").alias("check"),
+        F.col("row_count").alias("value"),
     )
     # Each key check is computed once and unpivoted into its two figures.
-    unique = check_unique_keys(star, names).select(
+    unique = _dimension_key_checks(star, names).select(
         "table_name", "key_name",
         F.expr("stack(2, 'duplicate_keys', duplicate_keys, 'surplus_rows', surplus_rows) AS (check, value)"),
-    ).select("check", "table_name", "key_name", "value")
-    return counts.unionByName(orphans).unionByName(unique)
+    )
+    # A row count belongs to the table, not to the key that it was counted by.
+    key_name = F.when(F.col("check") != "row_count", F.col("key_name")).alias("key_name")
+    return facts.unionByName(counts).unionByName(unique).select("check", "table_name", key_name, "value")

@@ -38,6 +38,12 @@ def max_id(df: DataFrame, id_col: str) -> DataFrame:
     return df.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_max_id"))
 
 
+def largest_keys(facts: DataFrame) -> DataFrame:
+    """One row with the largest ``order_id`` and the largest id that the facts refer to in each dimension (0 for none)."""
+    columns = ["order_id", *[spec.id_col for spec in DIMENSIONS]]
+    return facts.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in columns])
+
+
 def existing_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per natural key group of a dimension: its smallest id and that row's spelling."""
     first = F.min(F.struct(F.col(spec.id_col), *[F.col(c) for c in spec.natural_key])).alias("_first")
@@ -49,11 +55,14 @@ def existing_members(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
-def new_members(values: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
+def new_members(values: DataFrame, dim: DataFrame, spec: DimensionSpec, used: DataFrame | None = None) -> DataFrame:
     """Groups of ``values`` matching no member, keyed above the dimension's largest id.
 
-    ``values`` holds the natural key columns. Returns the dimension's columns.
+    ``values`` holds the natural key columns. Returns the dimension's columns. With ``used``
+    (see ``largest_keys``), keys also start above every id that a fact refers to, so that facts
+    whose member is missing don't pass to a new one.
     """
+    ids = dim.select(spec.id_col) if used is None else dim.select(spec.id_col).unionByName(used.select(spec.id_col))
     incoming = values.groupBy(*_member_keys(spec)).agg(*[F.min(c).alias(c) for c in spec.natural_key])
     known = dim.select(*[k.alias(f"_known{i}") for i, k in enumerate(_member_keys(spec))]).distinct()
     # NULL is a value here: a NULL name matches an existing NULL member.
@@ -61,7 +70,7 @@ def new_members(values: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataF
     unmatched = incoming.join(known, same, "left_anti").select(*spec.natural_key)
     if spec.name == DIM_DATE.name:
         unmatched = date_attributes(unmatched, "full_date")
-    keyed = add_surrogate_key(unmatched, spec.id_col, list(spec.natural_key), offset=max_id(dim, spec.id_col))
+    keyed = add_surrogate_key(unmatched, spec.id_col, list(spec.natural_key), offset=max_id(ids, spec.id_col))
     return keyed.select(*dim.columns)
 
 
@@ -101,14 +110,16 @@ def append_batch(
     them to the tables they were computed from is safe; with ``stable_inputs``
     (the star will not change under them) the extra materialization is skipped.
     ``order_id_floor`` is an optional one-row DataFrame holding the largest
-    order id in use, saving a scan of the fact table. The five dimensions are
-    computed side by side.
+    order id in use, saving a scan of the fact table; give it only for a star whose facts all
+    have their members. The five dimensions are computed side by side.
     """
     facts = fact_candidates(batch_clean)
     keep = (lambda df: df) if stable_inputs else materialize
 
+    used = materialize(largest_keys(star.fact_orders)) if order_id_floor is None else None
+
     def fresh_members(spec: DimensionSpec) -> DataFrame:
-        return keep(new_members(_batch_values(facts, spec), star.dimension(spec), spec))
+        return keep(new_members(_batch_values(facts, spec), star.dimension(spec), spec, used))
 
     added = run_concurrently({spec.name: (lambda spec=spec: fresh_members(spec)) for spec in DIMENSIONS})
     members = run_concurrently({
@@ -127,7 +138,7 @@ def append_batch(
         ).drop(*spec.natural_key)
         rows = join_members(keyed, m, _keys(spec)).drop(*_keys(spec))
     order = [c for c in FACT_COLUMNS if c != "order_id"]
-    floor = order_id_floor if order_id_floor is not None else max_id(star.fact_orders, "order_id")
+    floor = order_id_floor if used is None else used.select("order_id")
     new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=floor))
     return added, new_facts.select(
         "order_id", "date_id", "full_date", "location_id", "state", "city", "location",

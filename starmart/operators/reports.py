@@ -123,9 +123,24 @@ def period_growth(
 # --- headline KPIs -----------------------------------------------------------
 
 
+def by_order_word(facts: DataFrame, *measures: Column) -> DataFrame:
+    """One row per 64 neighbouring order ids: ``_orders``, a bit for each id seen, and ``measures``.
+
+    Order ids are 64-bit integers. Stored in order, 64 of them leave a task as one row; far apart,
+    each takes one row, as with a plain distinct count. NULL ids share a row without bits.
+    """
+    order_id = F.col("order_id").cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), order_id.bitwiseAND(F.lit(63)).cast("int"))
+    return facts.groupBy(F.shiftright(order_id, 6).alias("_word")).agg(F.bit_or(bit).alias("_orders"), *measures)
+
+
+def _distinct_orders() -> Column:
+    return F.coalesce(F.sum(F.bit_count("_orders")), F.lit(0)).cast("long").alias("total_orders")
+
+
 def total_orders(facts: DataFrame) -> DataFrame:
-    """Exact number of distinct order ids."""
-    return facts.agg(F.count_distinct("order_id").alias("total_orders"))
+    """Exact number of distinct order ids; NULL does not count."""
+    return by_order_word(facts).agg(_distinct_orders())
 
 
 def _total_revenue_text(total: Column) -> Column:
@@ -157,11 +172,16 @@ def avg_rating(facts: DataFrame) -> DataFrame:
 
 def kpi_summary(facts: DataFrame) -> DataFrame:
     """The four headline KPIs in one row, from one scan."""
-    return facts.agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        _total_revenue_text(F.sum("price_inr")).alias("total_revenue"),
-        _avg_price_text(F.sum("price_inr"), F.count("price_inr")).alias("avg_dish_price"),
-        _avg_rating_text(F.sum("rating"), F.count("rating")).alias("avg_rating"),
+    words = by_order_word(
+        facts, F.sum("price_inr").alias("_price"), F.count("price_inr").alias("_prices"),
+        F.sum("rating").alias("_rating"), F.count("rating").alias("_ratings"),
+    )
+    price, prices, rating, ratings = (F.sum(c) for c in ("_price", "_prices", "_rating", "_ratings"))
+    return words.agg(
+        _distinct_orders(),
+        _total_revenue_text(price).alias("total_revenue"),
+        _avg_price_text(price, prices).alias("avg_dish_price"),
+        _avg_rating_text(rating, ratings).alias("avg_rating"),
     )
 
 
@@ -186,6 +206,23 @@ def monthly_trend(star: Star, continuous: bool = False) -> DataFrame:
     return out.orderBy("year", "month", "month_name")
 
 
+def monthly_additions(facts: DataFrame, added: DataFrame, dates: DataFrame) -> DataFrame:
+    """Orders and revenue per calendar month of all ``facts``, and the part that ``added`` has in them.
+
+    ``added`` holds those of the facts that are new. Facts without a date drop out.
+    """
+    calendar = dates.where("full_date IS NOT NULL").select(
+        "date_id", F.year("full_date").alias("year"), F.month("full_date").alias("month"))
+
+    def per_month(rows: DataFrame, orders: str, revenue: str) -> DataFrame:
+        totals = totals_by_attribute(rows, calendar, "date_id", ["year", "month"], text=False)
+        return totals.select("year", "month", F.col("orders").alias(orders), F.col("revenue").cast(REVENUE_TYPE).alias(revenue))
+
+    months = per_month(facts, "total_orders", "revenue").join(
+        per_month(added, "added_orders", "added_revenue"), ["year", "month"], "left")
+    return months.fillna(0, ["added_orders"])
+
+
 def quarterly_trend(star: Star, continuous: bool = False) -> DataFrame:
     """Orders and revenue per quarter with quarter-on-quarter order growth."""
     totals = _date_totals(star, ["year", "quarter"]).select(

@@ -11,9 +11,9 @@ from starmart.operators.reports import period_growth
 from starmart.sources.feed import parse_lines
 
 
-def test_text_key_agrees_with_collation_on_latin_letters(spark):
-    letters = [chr(i) for i in [*range(0x61, 0x7B), *range(0xC0, 0x250), *range(0x1E00, 0x1F00)]]
-    values = [c for c in letters if unicodedata.category(c)[0] == "L"] + ["ss", "ae", "oe", "ij", "dz"]
+def test_text_key_agrees_with_collation_on_latin_greek_and_cyrillic_letters(spark):
+    letters = [chr(i) for i in [*range(0x61, 0x7B), *range(0xC0, 0x250), *range(0x370, 0x530), *range(0x1E00, 0x2000)]]
+    values = [c for c in letters if unicodedata.category(c)[0] == "L"] + ["ss", "ae", "oe", "ij", "dz", "и\u0306", "е\u0308", "Καφές", "ΚΑΦΕΣ", "Ёлка", "Елка"]
     rows = (
         spark.createDataFrame([(v,) for v in values], "c string")
         .select("c", text_key("c").alias("key"), F.expr("collate(c, 'UNICODE_CI_AI')").alias("collated"))
