@@ -3,6 +3,8 @@
 Patterns alone find values assigned to secret-sounding names, access key ids and
 long hex values. Private keys and signed tokens are reported only after decoding:
 a key's nested lengths must fit together, a token's header must name its algorithm.
+Keys are found in PEM lines, in those lines indented or inside a string literal, in base64 of
+a whole PEM text, and in hex.
 """
 
 from __future__ import annotations
@@ -28,8 +30,19 @@ _ASSIGN = re.compile(
     rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(rb"[0-9a-f]{16,}")
-# Base64 of a DER sequence starts with M and C to I; lines may be broken as in PEM files.
-_KEY = re.compile(rb"(?<![A-Za-z0-9+/])(?:M[C-I]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{30,}+(?:\r?\n[A-Za-z0-9+/]{1,76}+)*+={0,2}")
+# Lines of base64 may be broken as in PEM files, indented as in YAML, or joined by a written \n as in JSON.
+_BREAK = rb"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*+"
+_LINES = rb"[A-Za-z0-9+/]{30,}+(?:" + _BREAK + rb"[A-Za-z0-9+/]{1,76}+)*+={0,2}"
+# Base64 of a DER sequence starts with M and C to I, and not inside a word. Each pattern starts with plain
+# letters and looks back only after them, which lets the search skip quickly.
+_KEYS = (
+    re.compile(rb"M(?:(?<![A-Za-z0-9+/]M)|(?<=\\nM))[C-I]" + _LINES),
+    re.compile(rb"b3BlbnNzaC1rZXktdjE" + _LINES),
+)
+# A whole PEM text in base64 starts with that of its first dashes and BEGIN.
+_PEM = re.compile(rb"LS0tLS1CRUdJTiB" + _LINES)
+# The first bytes of both forms of key in hex of either case.
+_HEX_KEY = re.compile(rb"(?:30(?<![0-9A-Fa-f]30)|6[Ff]70656[Ee]737368)[0-9A-Fa-f]{30,}+")
 _TOKEN = re.compile(rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 
 
@@ -86,10 +99,15 @@ def is_signed_token(token: bytes) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(body, dict)
 
 
-def _is_base64_key(found: bytes) -> bool:
-    data = re.sub(rb"[\r\n=]", b"", found)
+def _decode(found: bytes) -> bytes:
+    """Bytes of base64 with line breaks, real or written; a last character that stands for no byte is left out."""
+    data = re.sub(_BREAK + rb"|=", b"", found)
     data = data[: len(data) - (len(data) % 4 == 1)]
-    return is_private_key(base64.b64decode(data + b"=" * (-len(data) % 4)))
+    return base64.b64decode(data + b"=" * (-len(data) % 4))
+
+
+def _base64_keys(text: bytes) -> Iterator[re.Match]:
+    return (m for pattern in _KEYS for m in pattern.finditer(text) if is_private_key(_decode(m[0])))
 
 
 def find_in_text(text: bytes) -> Iterator[tuple[int, str, int, int]]:
@@ -103,10 +121,13 @@ def find_in_text(text: bytes) -> Iterator[tuple[int, str, int, int]]:
         yield 1, "access", m.start(), m.end()
     for m in _HEX.finditer(text):
         yield 2, "hex", m.start(), m.end()
-        if m[0].startswith((b"30", b"6f70656e737368")) and is_private_key(binascii.unhexlify(m[0][: len(m[0]) // 2 * 2])):
+    for m in _HEX_KEY.finditer(text):
+        if is_private_key(binascii.unhexlify(m[0][: len(m[0]) // 2 * 2])):
             yield 3, "private_key", m.start(), m.end()
-    for m in _KEY.finditer(text):
-        if _is_base64_key(m[0]):
+    for m in _base64_keys(text):
+        yield 3, "private_key", m.start(), m.end()
+    for m in _PEM.finditer(text):
+        if any(_base64_keys(_decode(m[0]))):
             yield 3, "private_key", m.start(), m.end()
     for m in _TOKEN.finditer(text):
         if is_signed_token(m[0]):
