@@ -49,7 +49,7 @@ def _runs(text: str, min_words: int) -> tuple[list[tuple[int, int]], list[tuple[
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_words: int = 6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, min_words: int = 13, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Return ``(<id_col>, text, n_removed, removed)``, one row per row of ``docs``.
 

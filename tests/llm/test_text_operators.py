@@ -179,7 +179,7 @@ def test_test_items_are_found_word_for_word(spark):
 def test_later_copies_of_a_passage_go(spark):
     passage = "This long sentence stands in several texts."
     texts = [f"First. {passage} End.", f"Other start.\n{passage.upper()}\nOther end.", f"{passage} {passage}"]
-    rows = drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    rows = drop_repeated_lines(_docs(spark, texts), min_words=6).orderBy("doc_id").collect()
     assert rows[0].text == texts[0] and [r.n_removed for r in rows] == [0, 1, 2]
     assert rows[1].text == "Other start.\n\nOther end." and not rows[2].text.strip()
     assert texts[1][rows[1].removed[0].start : rows[1].removed[0].end] == passage.upper()
@@ -189,11 +189,18 @@ def test_passages_of_short_sentences_go(spark):
     verse = "Rain fell.\nWho came? Nobody.\nThe door stood open."
     unspaced = "昨日の夜は雨が降りました。誰も来ませんでした。"
     texts = [f"One. {verse}\nTwo.", f"Three.\n{verse} Four.", "Nobody. Who came? Rain fell.", f"甲。{unspaced}", f"乙。{unspaced}", "Ha. " * 15]
-    rows = drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    rows = drop_repeated_lines(_docs(spark, texts), min_words=6).orderBy("doc_id").collect()
     assert [r.n_removed for r in rows] == [0, 4, 0, 0, 2, 9]
     assert rows[1].text.split() == ["Three.", "Four."] and rows[4].text == "乙。"
 
 
+def test_short_phrases_that_repeat_stay(spark):
+    phrase, passage = "All rights reserved by the owner.", " ".join(_prose(3, 13, 1000)) + "."
+    texts = [f"One. {phrase} {passage}", f"Two. {phrase} Three.\n{passage}"]
+    rows = drop_repeated_lines(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"Two. {phrase} Three.\n"]
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up turns that hold markup.
     hard = "\\<|turn|> <\\|end|>\n\\\\<||> </s>"
