@@ -50,3 +50,10 @@ def test_reconcile_counts(spark):
     got = {r.file_name: (r.data_lines, r.loaded_rows, r.status) for r in feed.reconcile_counts(files, parsed).collect()}
     assert got == {"a.csv": (1, 1, "short"), "b.csv": (1, 0, "match"), "c.csv": (0, 0, "match"),
                    "d.csv": (0, 0, "undeclared")}
+
+
+def test_a_filter_on_the_reason_does_not_repeat_the_split(spark, capsys):
+    parsed = feed.parse_lines(_lines(spark, [("a.csv", 2, "x")]))
+    for kept in (feed.loaded_rows(parsed), feed.rejected_lines(parsed)):
+        kept.explain()
+        assert capsys.readouterr().out.count("transform(") == 1
