@@ -2,9 +2,10 @@
 
 Each delivered file lands in a folder as a Parquet file of its numbered lines
 (``file_name``, ``line_no``, ``line``). The file source takes files oldest
-first and, with ``files_per_trigger=1``, one file per micro-batch, so files are
-processed in arrival order. Progress lives in the checkpoint folder: a restart
-resumes after the last committed micro-batch.
+first, so they are processed in arrival order. A file that lands alone is a
+micro-batch of its own; those that wait together are taken together up to a
+size, as each micro-batch has a fixed cost. Progress lives in the checkpoint folder:
+a restart resumes after the last committed micro-batch.
 
 Sinks are idempotent per micro-batch: the staging and quarantine tables, and
 the star tables, are partitioned by ``batch_id`` and a re-run of a batch
@@ -29,18 +30,22 @@ from starmart.sources.tables import table_path
 
 BATCH_COLUMN = "batch_id"
 
+# Stored size of the waiting files that one micro-batch takes. Lines unfold to about ten times as much.
+BYTES_PER_TRIGGER = 256 << 20
+
 
 def feed_stream(
-    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, max_file_age: str = "100000d"
+    spark: SparkSession, landing_dir: str, bytes_per_trigger: int = BYTES_PER_TRIGGER, max_file_age: str = "100000d"
 ) -> DataFrame:
     """Stream of feed lines from the files landing in ``landing_dir``, oldest first.
 
+    A micro-batch takes whole files of up to ``bytes_per_trigger`` together, and one at least.
     ``max_file_age`` is long so that a backfilled file, landed with an old
     timestamp, is still picked up (the file source's default is seven days).
     """
     return (
         spark.readStream.schema(FEED_LINES)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("latestFirst", False)
         .option("maxFileAge", max_file_age)
         .parquet(landing_dir)

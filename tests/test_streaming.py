@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 
 from starmart.sources.tables import table_path
 from starmart.streaming import feed_stream
@@ -90,3 +91,33 @@ def test_star_facts_keep_their_keys_across_a_restart(spark, scratch_dir):
     assert len({f.order_id for f in facts}) == 4
     grill = {f.restaurant_id for f in facts if f.restaurant_name.lower() == "grill"}
     assert grill == {first["Grill"]}
+
+
+STARTS = {
+    "ingest": feed_stream.start_ingest,
+    "dedup": feed_stream.start_dedup,
+    "monthly": feed_stream.start_monthly,
+    "star facts": feed_stream.start_star_facts,
+}
+
+
+@pytest.mark.parametrize("name", STARTS)
+def test_waiting_files_are_taken_together(spark, scratch_dir, name):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for i in range(3):
+        _land(landing, f"{i}.csv", [f"S,C,0{i + 1}-03-2024,R,L,Cat,Dish,100.00,4.0,1"], 1_700_000_000 + i)
+    query = STARTS[name](feed_stream.feed_stream(spark, landing), os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt"))
+    query.awaitTermination()
+    assert len({p.batchId for p in query.recentProgress if p.numInputRows}) == 1
+
+
+def test_a_small_size_takes_files_one_by_one_in_order(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    for name, stamp in (("b.csv", 1_700_000_100), ("c.csv", 1_700_000_200), ("a.csv", 1_700_000_000)):
+        _land(landing, name, ["S,C,05-03-2024,R,L,Cat,Dish,100.00,4.0,1"], stamp)
+    lines = feed_stream.feed_stream(spark, landing, bytes_per_trigger=1)
+    feed_stream.start_ingest(lines, scratch_dir, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+    staged = spark.read.parquet(table_path(scratch_dir, "staging")).orderBy("batch_id").collect()
+    assert [r.file_name for r in staged] == ["a.csv", "b.csv", "c.csv"]
