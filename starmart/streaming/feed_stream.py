@@ -191,6 +191,8 @@ def start_star_facts(lines: DataFrame, folder: str, checkpoint: str, available_n
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Each dimension and the facts read the batch; unless stored, its lines are parsed and looked up anew each time.
+        batch = materialize(batch)
         star = _star_before(spark, folder, batch_id)
         marks = _before(spark, folder, "key_marks", batch_id)
         floor = marks.agg(F.coalesce(F.max("max_order_id"), F.lit(0)).cast("long").alias("_floor"))
