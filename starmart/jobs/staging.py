@@ -11,10 +11,11 @@ from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources import csv_files, feed, tables, versions
 from starmart.sources.csv_files import write_csv
-from starmart.sources.tables import read_table, scan_table, spread
+from starmart.sources.tables import read_table, scan_table, spread, use_small_splits
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_splits(spark)
     return spread(read_table(spark, data_dir, "order_rows").select(*BUSINESS_COLUMNS))
 
 
@@ -100,6 +101,7 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each group's first stored row, with its stored position as ``id``."""
+    use_small_splits(spark)
     raw = read_table(spark, data_dir, "order_rows").select(
         *BUSINESS_COLUMNS,
         F.col("_metadata.file_path").alias("_file"),

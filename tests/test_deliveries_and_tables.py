@@ -8,11 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.jobs.staging import order_rows
 from starmart.model import Star
 from starmart.operators import approx, audit, deliveries, reports
 from starmart.schemas import STAGING
 from starmart.sources.csv_files import load_csv, write_csv
-from starmart.sources.tables import append_table, replace_table, write_table
+from starmart.sources.tables import append_table, replace_table, table_path, write_table
 
 FILES = "table_name string, file_name string, arrived_at int, declared_rows int"
 LINES = "table_name string, file_name string, line_no int, line string"
@@ -111,3 +112,13 @@ def test_price_quantiles_take_the_nearest_rank(spark, small_star):
         for q, price in ((50, row.p50), (90, row.p90), (99, row.p99)):
             nearest = min(abs(100 * r - q * n) for r in range(1, n + 1))
             assert abs(100 * int(price) - q * n) <= max(n, nearest), (n, q, price)
+
+
+def test_order_rows_are_read_in_small_splits_unless_the_session_sets_a_size(spark, scratch_dir):
+    write_table(spark.createDataFrame([], STAGING), table_path(scratch_dir, "order_rows"))
+    session = spark.newSession()
+    order_rows(session, scratch_dir)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    order_rows(session, scratch_dir)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
