@@ -53,11 +53,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = lines.filter(F.col("line_no") > HEADER_LINE)
     step1 = data.select("file_name", "line_no", "line", strip_trailing_cr(F.col("line")).alias("_body"))
     step2 = step1.select("*", quote_count(F.col("_body")).alias("_quotes"))
-    # Spark moves filters on ``reason`` below projections, with a copy of the split for each
-    # use of a field. It doesn't move them below an ``explode``, here of one row for each line.
     step3 = step2.select(
         "file_name", "line_no", "line", "_body",
-        F.explode(F.array(F.transform(split_fields(F.col("_body"), F.col("_quotes")), unquote))).alias("_f"),
+        F.transform(split_fields(F.col("_body"), F.col("_quotes")), unquote).alias("_f"),
     )
     values = []
     for i, name in enumerate(BUSINESS_COLUMNS):
@@ -76,7 +74,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("_n") != FIELD_COUNT, F.lit("field_count"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    step5 = step4.select("*", reason.alias("reason"))
+    # Spark moves filters on ``reason`` below projections, with a copy of all checks and of the split for
+    # each use of a field. It doesn't move them below an ``explode``, here of one value for each line.
+    step5 = step4.select("*", F.explode(F.array(reason)).alias("reason"))
     good = F.col("reason").isNull()
     return step5.select(
         "file_name",

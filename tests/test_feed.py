@@ -57,3 +57,10 @@ def test_a_filter_on_the_reason_does_not_repeat_the_split(spark, capsys):
     for kept in (feed.loaded_rows(parsed), feed.rejected_lines(parsed)):
         kept.explain()
         assert capsys.readouterr().out.count("transform(") == 1
+
+
+def test_a_filter_on_the_reason_does_not_repeat_the_checks(spark, capsys):
+    parsed = feed.parse_lines(_lines(spark, [("a.csv", 2, "x")]))
+    for kept in (feed.loaded_rows(parsed), feed.rejected_lines(parsed)):
+        kept.explain()
+        assert capsys.readouterr().out.count("RLIKE(") == 3  # one for each numeric column
