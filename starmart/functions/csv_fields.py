@@ -25,7 +25,7 @@ COUNT_PATTERN = r"\A-?[0-9]+\z"
 
 def strip_trailing_cr(line: Column) -> Column:
     """Remove one carriage return at the very end of a line."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def quote_count(line: Column) -> Column:

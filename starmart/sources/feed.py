@@ -53,10 +53,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = lines.filter(F.col("line_no") > HEADER_LINE)
     step1 = data.select("file_name", "line_no", "line", strip_trailing_cr(F.col("line")).alias("_body"))
     step2 = step1.select("*", quote_count(F.col("_body")).alias("_quotes"))
-    step3 = step2.select(
-        "file_name", "line_no", "line", "_body",
-        F.transform(split_fields(F.col("_body"), F.col("_quotes")), unquote).alias("_f"),
-    )
+    # Most lines have no quotes, so nothing to remove from their fields.
+    fields = F.when(F.col("_quotes") == 0, F.split("_body", ",", -1)).otherwise(
+        F.transform(split_fields(F.col("_body"), F.col("_quotes")), unquote))
+    step3 = step2.select("file_name", "line_no", "line", "_body", fields.alias("_f"))
     values = []
     for i, name in enumerate(BUSINESS_COLUMNS):
         field = F.get(F.col("_f"), i)

@@ -128,6 +128,10 @@ def monthly_totals(lines: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("total_orders"), F.sum("price_inr").cast("decimal(20,2)").alias("revenue"))
 
 
+# Parts of the state of monthly totals. Each micro-batch opens and commits all of them, for a row per month.
+MONTHLY_STATE_PARTS = 4
+
+
 def start_monthly(lines: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the table at ``path`` equal to the monthly totals of every row so far.
 
@@ -142,7 +146,14 @@ def start_monthly(lines: DataFrame, path: str, checkpoint: str, available_now: b
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    # A query takes the session's settings as they are when it starts, and keeps its number of parts at a restart.
+    conf, parts = lines.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(parts)
+    conf.set(parts, min(MONTHLY_STATE_PARTS, int(before)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(parts, before)
 
 
 _STAR_SCHEMAS = {

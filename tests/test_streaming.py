@@ -121,3 +121,18 @@ def test_a_small_size_takes_files_one_by_one_in_order(spark, scratch_dir):
     feed_stream.start_ingest(lines, scratch_dir, os.path.join(scratch_dir, "ckpt")).awaitTermination()
     staged = spark.read.parquet(table_path(scratch_dir, "staging")).orderBy("batch_id").collect()
     assert [r.file_name for r in staged] == ["a.csv", "b.csv", "c.csv"]
+
+
+def test_monthly_totals_keep_few_parts_of_state(spark, scratch_dir):
+    landing, checkpoint = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ckpt")
+    os.makedirs(landing)
+    _land(landing, "a.csv", ["S,C,05-03-2024,R,L,Cat,Dish,100.00,4.0,1"], 1_700_000_000)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        feed_stream.start_monthly(feed_stream.feed_stream(spark, landing), f"{scratch_dir}/monthly", checkpoint).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "16"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(parts) == feed_stream.MONTHLY_STATE_PARTS
