@@ -27,9 +27,18 @@ from starmart.operators.keys import add_surrogate_key
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
 
 
+def each_once(values: DataFrame) -> DataFrame:
+    """Distinct rows of ``values``, combined within each task first.
+
+    The count keeps Spark from leaving this step out below a minimum, which would then sort all
+    rows instead of the few different ones.
+    """
+    return values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 0").drop("_rows")
+
+
 def distinct_members(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Distinct natural keys of ``df`` under the text rule, one spelling each."""
-    return df.groupBy(*[text_key(c).alias(key_name(c)) for c in columns]).agg(
+    return each_once(df.select(*columns)).groupBy(*[text_key(c).alias(key_name(c)) for c in columns]).agg(
         *[F.min(c).alias(c) for c in columns]
     ).select(*columns)
 
@@ -37,12 +46,11 @@ def distinct_members(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def all_members(clean: DataFrame) -> DataFrame:
     """Members of all five dimensions from one pass over the clean rows.
 
-    Each row gives one value per dimension, which are grouped by dimension and value.
+    Each row gives one value per dimension. Equal spellings are combined within each task;
+    only the different ones are folded and grouped by dimension and natural key.
     Returns ``dimension``, ``full_date`` (set for dates only) and ``parts``, the natural key
     of a text member.
     """
-    keyed = clean.select("order_date", *[c for spec in TEXT_DIMENSIONS for c in spec.natural_key],
-                         *[text_key(c).alias(key_name(c)) for spec in TEXT_DIMENSIONS for c in spec.natural_key])
     width = max(len(spec.natural_key) for spec in TEXT_DIMENSIONS)
 
     def value(spec: DimensionSpec):
@@ -50,11 +58,10 @@ def all_members(clean: DataFrame) -> DataFrame:
         date = F.col("order_date") if spec is DIM_DATE else F.lit(None)
         text = lambda columns, i: (F.col(columns[i]) if i < len(columns) else F.lit(None)).cast("string")
         return F.struct(F.lit(spec.name).alias("dimension"), date.cast("date").alias("full_date"),
-                        *[text([key_name(c) for c in names], i).alias(f"k{i}") for i in range(width)],
                         *[text(names, i).alias(f"v{i}") for i in range(width)])
 
-    values = keyed.select(F.inline(F.array(*[value(spec) for spec in (DIM_DATE, *TEXT_DIMENSIONS)])))
-    members = values.groupBy("dimension", "full_date", *[f"k{i}" for i in range(width)]).agg(
+    spellings = each_once(clean.select(F.inline(F.array(*[value(spec) for spec in (DIM_DATE, *TEXT_DIMENSIONS)]))))
+    members = spellings.groupBy("dimension", "full_date", *[text_key(f"v{i}").alias(f"k{i}") for i in range(width)]).agg(
         *[F.min(f"v{i}").alias(f"v{i}") for i in range(width)])
     return members.select("dimension", "full_date", F.array(*[f"v{i}" for i in range(width)]).alias("parts"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import key_name, text_key
 from starmart.model import DIM_DATE, DIMENSIONS, DimensionSpec, Star
-from starmart.operators.dimensions import FACT_NATURAL_COLUMNS, date_attributes
+from starmart.operators.dimensions import FACT_NATURAL_COLUMNS, date_attributes, each_once
 from starmart.operators.joins import join_members
 from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
@@ -63,7 +63,7 @@ def new_members(values: DataFrame, dim: DataFrame, spec: DimensionSpec, used: Da
     whose member is missing don't pass to a new one.
     """
     ids = dim.select(spec.id_col) if used is None else dim.select(spec.id_col).unionByName(used.select(spec.id_col))
-    incoming = values.groupBy(*_member_keys(spec)).agg(*[F.min(c).alias(c) for c in spec.natural_key])
+    incoming = each_once(values.select(*spec.natural_key)).groupBy(*_member_keys(spec)).agg(*[F.min(c).alias(c) for c in spec.natural_key])
     known = dim.select(*[k.alias(f"_known{i}") for i, k in enumerate(_member_keys(spec))]).distinct()
     # NULL is a value here: a NULL name matches an existing NULL member.
     same = [F.col(k).eqNullSafe(F.col(f"_known{i}")) for i, k in enumerate(_keys(spec))]
