@@ -11,12 +11,12 @@ from starmart.schemas import BUSINESS_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources import csv_files, feed, tables, versions
 from starmart.sources.csv_files import write_csv
-from starmart.sources.tables import read_table, scan_table, spread, use_small_splits
+from starmart.sources.tables import read_table, scan_table, shuffle_in_small_parts, spread, use_small_splits
 
 
 def order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     use_small_splits(spark)
-    return spread(read_table(spark, data_dir, "order_rows").select(*BUSINESS_COLUMNS))
+    return spread(shuffle_in_small_parts(read_table(spark, data_dir, "order_rows").select(*BUSINESS_COLUMNS)))
 
 
 def converted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
-    positioned = keys.add_stored_position(raw, "id")
+    positioned = keys.add_stored_position(shuffle_in_small_parts(raw), "id")
     return quality.dedup_keep_first(quality.convert_date_column(positioned), "id")
 
 

@@ -13,7 +13,7 @@ from starmart.model import Star
 from starmart.operators import approx, audit, deliveries, reports
 from starmart.schemas import STAGING
 from starmart.sources.csv_files import load_csv, write_csv
-from starmart.sources.tables import append_table, replace_table, table_path, write_table
+from starmart.sources.tables import append_table, replace_table, shuffle_in_small_parts, table_path, write_table
 
 FILES = "table_name string, file_name string, arrived_at int, declared_rows int"
 LINES = "table_name string, file_name string, line_no int, line string"
@@ -122,3 +122,13 @@ def test_order_rows_are_read_in_small_splits_unless_the_session_sets_a_size(spar
     session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
     order_rows(session, scratch_dir)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "8m"
+
+
+def test_large_tables_are_shuffled_in_as_many_parts_as_they_have_splits(spark, scratch_dir):
+    write_table(spark.createDataFrame([("Goa",)] * 60, "state string").repartition(6), f"{scratch_dir}/t")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    rows = shuffle_in_small_parts(session.read.parquet(f"{scratch_dir}/t"))
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= 6
+    assert rows.groupBy("state").count().collect() == [("Goa", 60)]
