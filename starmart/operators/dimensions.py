@@ -144,8 +144,8 @@ def resolve_members(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
     Rows with a NULL natural key match no member and drop out; blank text
     matches its blank member. Each dimension is broadcast when its row count is
-    within the broadcast limit; otherwise the hottest names are joined apart. The result carries the ids, the members' own
-    spellings and the measures.
+    within the broadcast limit; otherwise the hottest names are joined apart. The result carries
+    the ids and the measures only: names would make up most of what is sorted and stored.
     """
     rows = clean.filter(
         F.greatest(*[F.col(c).isNull().cast("int") for c in FACT_NATURAL_COLUMNS]) == 0
@@ -154,40 +154,35 @@ def resolve_members(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "order_date", "price_inr", "rating", "rating_count",
         *[text_key(c).alias(key_name(c)) for c in ("state", "city", "location", "restaurant_name", "category", "dish_name")],
     )
-    date_dim = dims["dim_date"].select("date_id", F.col("full_date").alias("order_date"), "full_date")
+    date_dim = dims["dim_date"].select("date_id", F.col("full_date").alias("order_date"))
     rows = join_small(rows, date_dim, "order_date")
     for spec in TEXT_DIMENSIONS:
         keys = [key_name(c) for c in spec.natural_key]
         dim = dims[spec.name].select(
-            spec.id_col, *spec.natural_key, *[text_key(c).alias(key_name(c)) for c in spec.natural_key]
+            spec.id_col, *[text_key(c).alias(key_name(c)) for c in spec.natural_key]
         )
         rows = join_members(rows, dim, keys)
     return rows.select(
-        "date_id", "full_date",
-        "location_id", "state", "city", "location",
-        "restaurant_id", "restaurant_name",
-        "category_id", "category",
-        "dish_id", "dish_name",
-        "price_inr",
-        F.col("rating").cast(FACT_RATING_TYPE).alias("rating"),
-        "rating_count",
-    )
+        "date_id", "price_inr", F.col("rating").cast(FACT_RATING_TYPE).alias("rating"), "rating_count",
+        *[spec.id_col for spec in TEXT_DIMENSIONS])
 
 
 def build_fact(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with ids and natural values, keyed 1..N by ``order_id``.
+    """The fact table: ids and measures, keyed 1..N by ``order_id``.
 
     ``order_id`` follows the eight other fact columns in schema order, so a
     re-run on the same input assigns the same keys.
     """
-    resolved = resolve_members(clean, dims)
     order = [c for c in FACT_COLUMNS if c != "order_id"]
-    return add_surrogate_key(resolved, "order_id", order)
+    return add_surrogate_key(resolve_members(clean, dims), "order_id", order).select(*FACT_COLUMNS)
 
 
-def fact_table(facts_wide: DataFrame) -> DataFrame:
-    """The nine fact columns of a resolved fact set."""
-    return facts_wide.select(*FACT_COLUMNS)
+def with_member_names(star: Star) -> DataFrame:
+    """Facts with the natural values of their members beside the ids."""
+    rows = star.fact_orders
+    for spec in (DIM_DATE, *TEXT_DIMENSIONS):
+        rows = join_small(rows, star.dimension(spec).select(spec.id_col, *spec.natural_key), spec.id_col)
+    return rows
 
 
 def denormalize(star: Star) -> DataFrame:

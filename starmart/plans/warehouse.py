@@ -71,8 +71,7 @@ def clean_staging(staging_text: DataFrame, folder: str) -> CleanResult:
 def build_star(clean: DataFrame, folder: str) -> tuple[Star, DataFrame]:
     """Build and store the five dimensions, then the fact table, in ``folder``.
 
-    Returns the stored star and the resolved facts (ids, natural values and
-    measures), which hold the same keys as the stored fact table.
+    Returns the stored star and its facts with natural values beside ids and measures.
     """
     spark = clean.sparkSession
     members = materialize(dims_ops.all_members(clean))
@@ -82,9 +81,9 @@ def build_star(clean: DataFrame, folder: str) -> tuple[Star, DataFrame]:
         for spec in DIMENSIONS
     })
     stored = {name: spark.read.parquet(table_path(folder, name)) for name in STAR_TABLES if name != FACT_TABLE}
-    facts_wide = dims_ops.build_fact(clean, stored)
-    dims_ops.fact_table(facts_wide).write.mode("overwrite").parquet(table_path(folder, FACT_TABLE))
-    return read_star(spark, folder), facts_wide
+    write_table(dims_ops.build_fact(clean, stored), table_path(folder, FACT_TABLE))
+    star = read_star(spark, folder)
+    return star, dims_ops.with_member_names(star)
 
 
 @dataclass

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from starmart.operators.dimensions import all_members
-from starmart.schemas import CLEAN
+from starmart.model import DIM_DATE, FACT_TABLE, TEXT_DIMENSIONS
+from starmart.operators.dimensions import all_members, resolve_members
+from starmart.schemas import CLEAN, FACT_COLUMNS, FACT_ORDERS
+
+SCHEMAS = {FACT_TABLE: FACT_ORDERS, DIM_DATE.name: "date_id long, full_date date, year int"} | {
+    spec.name: ", ".join([f"{spec.id_col} long", *[f"{c} string" for c in spec.natural_key]]) for spec in TEXT_DIMENSIONS}
 
 
 def test_equal_spellings_are_combined_before_any_sort(spark, capsys):
     all_members(spark.createDataFrame([], CLEAN)).explain()
     plan = capsys.readouterr().out
     assert plan.rindex("HashAggregate") > plan.rindex("SortAggregate")
+
+
+def test_facts_are_sorted_without_names(spark):
+    dims = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+    resolved = resolve_members(spark.createDataFrame([], CLEAN), dims)
+    assert {*resolved.columns} == {*FACT_COLUMNS} - {"order_id"}
