@@ -8,11 +8,28 @@ from pyspark.sql import functions as F
 from starmart.functions import key_name, ratio, text_key
 from starmart.model import Star
 from starmart.operators.joins import join_small
+from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.operators.reports import avg_rating_col, revenue_col, totals_by_key
 
 CUBE_COLUMNS = ("year", "state", "category")
 
 
+def _with_places(members: DataFrame, id_col: str, column: str) -> tuple[DataFrame, DataFrame]:
+    """Members with their text key and the place of their spelling in binary order; the spelling at each place."""
+    place = f"_{column}"
+    places = materialize(add_surrogate_key(members.select(column).distinct(), place, [column]))
+    spelled = places.select(place, F.col(column).alias("_spelling"))
+    placed = members.join(F.broadcast(spelled), F.col(column).eqNullSafe(F.col("_spelling")))
+    return placed.select(id_col, place, text_key(column).alias(key_name(column))), places
+
+
+def _first_ids(restaurants: DataFrame) -> DataFrame:
+    """``_restaurant``: the smallest id of each restaurant's name, ignoring case and accents; NULL without a name."""
+    names = restaurants.select("restaurant_id", text_key("restaurant_name").alias("_name"))
+    firsts = names.groupBy("_name").agg(F.min("restaurant_id").alias("_restaurant"))
+    return materialize(names.join(firsts, "_name", "left").drop("_name"))
+
+
 def sales_cube(star: Star) -> DataFrame:
     """Orders, revenue, mean rating and active restaurants for every subtotal of year, state and category.
 
@@ -20,22 +37,25 @@ def sales_cube(star: Star) -> DataFrame:
     the others are NULL. A restaurant name counts once in each group, whatever ids it has, so
     subtotals of ``restaurants`` are not sums. Facts without a row in one of the four
     dimensions drop out. The facts shrink to one row per group and restaurant
-    within each task before anything is shuffled.
+    within each task before anything is shuffled. Names stand as numbers until the end, as
+    Spark would sort all rows to find the smallest of several texts.
     """
     facts = star.fact_orders.select("date_id", "location_id", "category_id", "restaurant_id", "price_inr", "rating")
-    state, category, restaurant = (key_name(c) for c in ("state", "category", "restaurant_name"))
+    state, category = key_name("state"), key_name("category")
+    locations, states = _with_places(star.dim_location, "location_id", "state")
+    categories, category_names = _with_places(star.dim_category, "category_id", "category")
     facts = join_small(facts, star.dim_date.select("date_id", "year"), "date_id")
-    facts = join_small(facts, star.dim_location.select("location_id", "state", text_key("state").alias(state)), "location_id")
-    facts = join_small(facts, star.dim_category.select("category_id", "category", text_key("category").alias(category)), "category_id")
-    totals = totals_by_key(facts, ["year", "state", state, "category", category, "restaurant_id"])
-    names = star.dim_restaurant.select("restaurant_id", text_key("restaurant_name").alias(restaurant))
-    cube = join_small(totals, names, "restaurant_id").cube("year", state, category).agg(
+    facts = join_small(facts, locations, "location_id")
+    facts = join_small(facts, categories, "category_id")
+    totals = totals_by_key(facts, ["year", "_state", state, "_category", category, "restaurant_id"])
+    cube = join_small(totals, _first_ids(star.dim_restaurant), "restaurant_id").cube("year", state, category).agg(
         F.sum("orders").alias("total_orders"), F.sum("revenue").alias("revenue"),
         F.sum("rating_sum").alias("rating_sum"), F.sum("rating_n").alias("rating_n"),
-        F.min("state").alias("state"), F.min("category").alias("category"),
-        F.count_distinct(restaurant).alias("restaurants"),
+        F.min("_state").alias("_state"), F.min("_category").alias("_category"),
+        F.count_distinct("_restaurant").alias("restaurants"),
         *[F.grouping(key).alias(f"_all_{c}") for c, key in zip(CUBE_COLUMNS, ("year", state, category))],
-    )
+    ).drop(state, category)
+    cube = cube.join(F.broadcast(states), "_state").join(F.broadcast(category_names), "_category")
 
     def grouped(column: str, value: Column) -> Column:
         return F.when(F.col(f"_all_{column}") == 0, value)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from starmart.model import DIM_DATE, FACT_TABLE, TEXT_DIMENSIONS
+from starmart.model import DIM_DATE, FACT_TABLE, TEXT_DIMENSIONS, Star
+from starmart.operators.dashboards import sales_cube
 from starmart.operators.dimensions import all_members, resolve_members
 from starmart.schemas import CLEAN, FACT_COLUMNS, FACT_ORDERS
 
@@ -20,3 +21,9 @@ def test_facts_are_sorted_without_names(spark):
     dims = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
     resolved = resolve_members(spark.createDataFrame([], CLEAN), dims)
     assert {*resolved.columns} == {*FACT_COLUMNS} - {"order_id"}
+
+
+def test_cube_is_grouped_without_a_sort(spark, capsys):
+    sales_cube(Star(**{name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()})).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
