@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions import key_name, text_key
 from starmart.model import DIM_DATE, DIMENSIONS, DimensionSpec, Star
 from starmart.operators.dimensions import FACT_NATURAL_COLUMNS, date_attributes, each_once
-from starmart.operators.joins import join_members
+from starmart.operators.joins import join_members, join_small
 from starmart.operators.keys import add_surrogate_key, materialize
 from starmart.schemas import FACT_COLUMNS, FACT_RATING_TYPE
 from starmart.session import run_concurrently
@@ -122,8 +122,11 @@ def append_batch(
         return keep(new_members(_batch_values(facts, spec), star.dimension(spec), spec, used))
 
     added = run_concurrently({spec.name: (lambda spec=spec: fresh_members(spec)) for spec in DIMENSIONS})
+    # Names stay out of the sort by fact columns: each row only keeps where its members stand.
+    place = lambda spec: f"_{spec.name}"
     members = run_concurrently({
-        spec.name: (lambda spec=spec: materialize(existing_members(star.dimension(spec).unionByName(added[spec.name]), spec)))
+        spec.name: (lambda spec=spec: materialize(existing_members(star.dimension(spec).unionByName(added[spec.name]), spec)
+                                                  .withColumn(place(spec), F.monotonically_increasing_id())))
         for spec in DIMENSIONS
     })
     rows = facts.select(
@@ -136,10 +139,12 @@ def append_batch(
         keyed = rows.select(
             "*", *[(text_key(c) if spec.text else F.col(c)).alias(key_name(c)) for c in spec.natural_key]
         ).drop(*spec.natural_key)
-        rows = join_members(keyed, m, _keys(spec)).drop(*_keys(spec))
+        rows = join_members(keyed, m.drop(*spec.natural_key), _keys(spec)).drop(*_keys(spec))
     order = [c for c in FACT_COLUMNS if c != "order_id"]
     floor = order_id_floor if used is None else used.select("order_id")
     new_facts = keep(add_surrogate_key(rows, "order_id", order, offset=floor))
+    for spec in DIMENSIONS:
+        new_facts = join_small(new_facts, members[spec.name].select(place(spec), *spec.natural_key), place(spec))
     return added, new_facts.select(
         "order_id", "date_id", "full_date", "location_id", "state", "city", "location",
         "restaurant_id", "restaurant_name", "category_id", "category", "dish_id", "dish_name",
